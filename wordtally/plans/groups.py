@@ -51,6 +51,19 @@ class GroupRead:
         return batching.offset_ranges(self.starts, last, self.cap)
 
 
+def group_read_frames(
+    raw: DataFrame, book: DataFrame, subscriptions: DataFrame, group_id: str, cap: int = DEFAULT_CAP
+) -> GroupRead:
+    """Resolve a group's topics, positions and start offsets from the given frames."""
+    parsed = ledger.parse_offset_commits(book)
+    topics = group_topics(subscriptions, group_id)
+    sub = subscribe(raw, topics)
+    extents = batching.partition_extents(sub)
+    positions = ledger.load_offsets(parsed, group_id, extents)
+    starts = batching.start_positions(extents, positions)
+    return GroupRead(group_id, topics, sub, positions, starts, parsed, cap)
+
+
 def group_read(
     spark: SparkSession,
     tables_dir: str,
@@ -58,20 +71,15 @@ def group_read(
     cap: int = DEFAULT_CAP,
     ledger_frame: DataFrame | None = None,
 ) -> GroupRead:
-    """Resolve a group's topics and positions from the subscription table and ledger.
+    """Resolve a group's read from the tables folder.
 
     ``ledger_frame`` replaces the stored ledger, for example by the stored
     ledger plus the commits of an earlier run.
     """
-    raw = tables.messages(spark, tables_dir)
     book = ledger_frame if ledger_frame is not None else tables.commits(spark, tables_dir)
-    parsed = ledger.parse_offset_commits(book)
-    topics = group_topics(tables.subscriptions(spark, tables_dir), group_id)
-    sub = subscribe(raw, topics)
-    extents = batching.partition_extents(sub)
-    positions = ledger.load_offsets(parsed, group_id, extents)
-    starts = batching.start_positions(extents, positions)
-    return GroupRead(group_id, topics, sub, positions, starts, parsed, cap)
+    return group_read_frames(
+        tables.messages(spark, tables_dir), book, tables.subscriptions(spark, tables_dir), group_id, cap
+    )
 
 
 def subscription_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
