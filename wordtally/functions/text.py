@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 REPLACEMENT_CHAR = "\ufffd"
 BYTE_ORDER_MARK = "\ufeff"
-# Line breaks of text files: CRLF, lone CR and LF, longest first.
-LINE_BREAK = "\r\n|\r|\n"
 
 
 def decode_utf8(col: Column | str) -> Column:
@@ -64,13 +62,14 @@ def split_lines(col: Column | str) -> Column:
     """Split a decoded file body into lines.
 
     Lines end at CRLF, CR or LF; a final break does not start another line
-    and an empty body has no lines.
+    and an empty body has no lines.  CRLF and then lone CR are rewritten to
+    LF with plain (non-regex) replaces, so the split takes the JVM's
+    single-character fast path.
     """
     c = F.col(col) if isinstance(col, str) else col
-    body = F.regexp_replace(c, "(?:" + LINE_BREAK + r")\z", "")
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, LINE_BREAK, -1)
-    )
+    lf = F.replace(F.replace(c, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    body = F.when(lf.endswith("\n"), F.left(lf, F.length(lf) - 1)).otherwise(lf)
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
 
 
 def replacement_count(col: Column | str) -> Column:

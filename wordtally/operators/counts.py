@@ -17,13 +17,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin a frame whose scan has fewer partitions than the cluster has cores.
 
     A single Parquet row group is read by one task.  Tokenizing is the
-    costly step, so a narrow input is spread first.  A wide input (the
+    costly step, so a narrow input is spread over twice the core count,
+    which evens out records of very different lengths.  A wide input (the
     normal case at scale) is left alone, because repartitioning it would add
     a full shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(2 * cores)
     return df
 
 
