@@ -133,6 +133,26 @@ def commit_offsets(
     return ledger.ledger_rows(read.ranges(), group_id, run_seq)
 
 
+def shared_cap_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    group_id: str = DIRECT_GROUP,
+    per_partition: int = DEFAULT_CAP,
+) -> DataFrame:
+    """Batches under one total cap per trigger, shared by backlog, and the records in each.
+
+    The total is ``per_partition`` times the partition count, the setting
+    that matches the per-partition cap on average.
+    """
+    read = group_read(spark, tables_dir, group_id)
+    starts = read.starts
+    n_parts = starts.count()
+    sched = batching.shared_cap_schedule(starts, max(per_partition * n_parts, 1))
+    return batching.records_in_ranges(read.subscribed, sched).select(
+        "batch_id", "topic", "partition", "from_offset", "until_offset", "n_records"
+    )
+
+
 def positions_after(rows: DataFrame) -> DataFrame:
     """Positions after the last committed batch of typed ledger rows."""
     return rows.groupBy("topic", "partition").agg(
