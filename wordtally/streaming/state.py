@@ -24,23 +24,25 @@ def fold_stream(
     stream: DataFrame,
     key: str,
     value: str,
-    fold: Callable[[object, list, object], object] | None = None,
+    fold: Callable[[object, pd.Series, object], object] | None = None,
 ) -> DataFrame:
     """Streaming keyed fold: per key and batch, new state = fold(key, new values, old state).
 
-    ``stream`` holds one row per key and batch, already combined (for
-    example per-batch counts).  Only keys with new rows are visited.  The
-    output holds ``key, state`` for the visited keys and needs ``update``
-    output mode.
+    Only keys with new rows in a batch are visited.  A key's new values
+    arrive in Arrow chunks, and the fold is applied chunk by chunk with the
+    state carried between chunks.  A hot key never has to fit in memory at
+    once, and for an associative fold such as the default sum the result
+    is the same as one call.  The output holds ``key, state`` for the
+    visited keys (``update`` output mode).
     """
-    fold = fold or (lambda k, values, old: int(sum(values)) + (old or 0))
+    fold = fold or (lambda k, values, old: int(values.sum()) + (old or 0))
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        values = [v for pdf in batches for v in pdf[value].tolist()]
-        old = state.get[0] if state.exists else None
-        new = int(fold(k[0], values, old))
-        state.update((new,))
-        yield pd.DataFrame({key: [k[0]], "state": [new]})
+        cur = state.get[0] if state.exists else None
+        for pdf in batches:
+            cur = fold(k[0], pdf[value], cur)
+        state.update((int(cur),))
+        yield pd.DataFrame({key: [k[0]], "state": [int(cur)]})
 
     return stream.groupBy(key).applyInPandasWithState(
         step,
