@@ -13,18 +13,17 @@ from wordtally.sinks.totals import TotalsTable
 def running_totals_merge(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge each batch's counts into a word-totals table, in batch order.
 
-    The per-batch counts are written once and read back per batch, so
-    each merge reads one batch, not the whole plan again.  The last batch
-    is applied twice to show that a replay is a no-op.
+    The per-batch counts are written once.  Batches already present in the
+    log are merged together in one rewrite, which gives the same table as
+    merging them one by one, because adding is associative.  The last batch
+    is then offered again on its own, and a replay changes nothing.
     """
     root = table_path or new_run_folder(spark, "totals")
     staged = root + "/per-batch"
     messages.per_batch_counts(spark, tables_dir).write.partitionBy("batch_id").parquet(staged)
     per_batch = spark.read.parquet(staged)
     table = TotalsTable(spark, root + "/table")
-    ids = sorted(int(r.batch_id) for r in per_batch.select("batch_id").distinct().collect())
-    for b in ids:
-        table.apply(b, per_batch.where(F.col("batch_id") == b))
-    if ids:
-        table.apply(ids[-1], per_batch.where(F.col("batch_id") == ids[-1]))
+    applied = table.apply_batches(per_batch)
+    if applied:
+        table.apply(applied[-1], per_batch.where(F.col("batch_id") == applied[-1]).drop("batch_id"))
     return table.read().select("word", "cnt", "last_batch_id")

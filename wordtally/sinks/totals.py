@@ -48,22 +48,35 @@ class TotalsTable:
 
     def apply(self, batch_id: int, counts: DataFrame) -> bool:
         """Merge one batch's ``word, cnt`` rows; returns False when it was applied before."""
+        return bool(self.apply_batches(counts.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))))
+
+    def apply_batches(self, per_batch: DataFrame) -> list[int]:
+        """Merge several batches (``batch_id, word, cnt``) in one rewrite, skipping applied ones.
+
+        Adding is associative, so merging batches b1 < b2 together gives the
+        same table as merging them one after the other.  Returns the batch
+        ids that were new.
+        """
         v = self._versions()
         current, applied = self._read(v[-1] if v else None)
-        if applied.where(F.col("batch_id") == batch_id).limit(1).count():
-            return False
-        add = counts.select("word", F.col("cnt").alias("add"))
+        done = {int(r.batch_id) for r in applied.collect()}
+        offered = sorted(int(r.batch_id) for r in per_batch.select("batch_id").distinct().collect())
+        new = [b for b in offered if b not in done]
+        if not new:
+            return []
+        add = (
+            per_batch.where(F.col("batch_id").isin(new))
+            .groupBy("word")
+            .agg(F.sum("cnt").alias("add"), F.max("batch_id").alias("add_batch"))
+        )
         merged = current.join(add, "word", "full").select(
             "word",
             (F.coalesce("cnt", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("bigint").alias("cnt"),
-            F.when(F.col("add").isNotNull(), F.lit(int(batch_id))).otherwise(F.col("last_batch_id")).cast("bigint").alias(
-                "last_batch_id"
-            ),
+            F.greatest("last_batch_id", "add_batch").cast("bigint").alias("last_batch_id"),
         )
         nxt = (v[-1] + 1) if v else 1
         base = f"{self.path}/v{nxt:08d}"
         merged.write.mode("overwrite").parquet(f"{base}/totals")
-        applied.unionByName(self.spark.createDataFrame([(int(batch_id),)], APPLIED_SCHEMA)).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/applied")
-        return True
+        ids = self.spark.createDataFrame([(b,) for b in new], APPLIED_SCHEMA)
+        applied.unionByName(ids).write.mode("overwrite").parquet(f"{base}/applied")
+        return new
