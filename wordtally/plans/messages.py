@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import audit, batching, counts, sketches
 from wordtally.operators.fold import keyed_fold
 from wordtally.plans import tables
+from wordtally.session import new_run_folder
 from wordtally.sources.messages import decode_messages as _decode
 from wordtally.sources.messages import message_payload as _payload
 
@@ -134,9 +135,11 @@ def retried_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.retried_records(tables.messages(spark, tables_dir))
 
 
-def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose payload is not well-formed UTF-8."""
-    return audit.invalid_payloads(tables.messages(spark, tables_dir))
+def invalid_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Records whose payload is not well-formed UTF-8, also written whole to a quarantine folder."""
+    path = quarantine_path or new_run_folder(spark, "payload-quarantine")
+    audit.invalid_payload_rows(tables.messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "n_bad")
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +155,7 @@ def approx_running_distinct(spark: SparkSession, tables_dir: str, cap: int = DEF
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -> DataFrame:
-    """Heavy-hitter words (share at least phi) from bounded per-task summaries."""
+    """Heavy-hitter words (share at least phi): count-min candidates, counted exactly."""
     return sketches.heavy_hitters(counts.explode_words(_payloads(spark, tables_dir)), phi)
 
 
