@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtally.operators import batching, ledger
 from wordtally.operators.subscriptions import group_topics, log_topic_names
@@ -152,9 +151,3 @@ def shared_cap_batches(
         "batch_id", "topic", "partition", "from_offset", "until_offset", "n_records"
     )
 
-
-def positions_after(rows: DataFrame) -> DataFrame:
-    """Positions after the last committed batch of typed ledger rows."""
-    return rows.groupBy("topic", "partition").agg(
-        F.max_by("next_offset", F.struct("run_seq", "batch_id")).alias("next_offset")
-    )

@@ -28,8 +28,8 @@ def malformed_entries(book: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed(book: DataFrame, path: str) -> None:
-    """Write the malformed entries, with their commit ids, to a quarantine folder."""
-    malformed_entries(book).write.mode("overwrite").parquet(path)
+    """Write the malformed entries, with their commit ids, to a new quarantine folder."""
+    malformed_entries(book).write.mode("errorifexists").parquet(path)
 
 
 def parse_offset_commits(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def retried_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Records whose payload is not well-formed UTF-8, also written whole to a quarantine folder."""
     path = quarantine_path or new_run_folder(spark, "payload-quarantine")
-    audit.invalid_payload_rows(tables.messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    audit.invalid_payload_rows(tables.messages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("topic", "partition", "offset", "n_bad")
 
 
