@@ -28,7 +28,7 @@ def readable(path: str) -> bool:
 def file_text(path: str, content: bytes) -> str:
     data = gzip.decompress(content) if path.endswith(".gz") else content
     text = data.decode("utf-8", "replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text
 
 
 def py_lines(path: str, content: bytes) -> list[str]:
@@ -43,4 +43,4 @@ def py_lines(path: str, content: bytes) -> list[str]:
 
 def bad_chars(data: bytes) -> int:
     """U+FFFD characters that decoding adds (not counting valid ones in the bytes)."""
-    return data.replace("�".encode(), b"\x00").decode("utf-8", "replace").count("�")
+    return data.replace("\ufffd".encode(), b"\x00").decode("utf-8", "replace").count("\ufffd")

@@ -17,7 +17,7 @@ TOKEN_CASES = [
     ("", [""]),
     ("   ", []),
     ("a\tb", ["a\tb"]),
-    ("a ", ["a "]),
+    ("a\u00a0", ["a\u00a0"]),
     ("A a, a", ["A", "a,", "a"]),
     ("x\ny", ["x\ny"]),
     ("\r\n", ["\r\n"]),
@@ -34,7 +34,7 @@ def test_tokenizer_golden_cases(spark):
 
 
 def test_tokenizer_matches_jdk_rules_on_all_short_strings(spark):
-    alphabet = ["a", " ", "\t", " "]
+    alphabet = ["a", " ", "\t", "\u00a0"]
     strings = [""]
     frontier = [""]
     for _ in range(4):
@@ -72,5 +72,5 @@ def test_utf8_repair_and_error_count(spark):
 
 
 def test_bom_only_at_start(spark):
-    df = spark.createDataFrame([("﻿a﻿",)], "v string")
-    assert df.select(strip_bom("v").alias("s")).first().s == "a﻿"
+    df = spark.createDataFrame([("\ufeffa\ufeff",)], "v string")
+    assert df.select(strip_bom("v").alias("s")).first().s == "a\ufeff"
