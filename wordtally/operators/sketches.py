@@ -20,6 +20,7 @@ CMS_WIDTH = 1 << 19
 CMS_DEPTH = 5
 HOT_WIDTH = 1 << 16
 HOT_DEPTH = 4
+MAX_INLINE_CELLS = 100_000  # largest hot-cell set inlined as a hash-set IN filter
 
 
 def _hll_input(word_col: str = "word"):
@@ -113,10 +114,15 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, depth: int = HOT_DEPTH,
         return words.sparkSession.createDataFrame([], "word string, cnt_est double")
     cond = None
     for i in range(depth):
+        if len(hot_by_row[i]) > MAX_INLINE_CELLS:
+            continue
         cell = F.pmod(F.xxhash64(F.lit(i), F.col("word")), F.lit(width))
         term = cell.isin(hot_by_row[i])
         cond = term if cond is None else cond & term
-    exact = words.where(cond).groupBy("word").agg(F.count("*").alias("cnt"))
+    # Rows with very many hot cells (a tiny phi) are left out of the filter; that
+    # only admits more candidates, which the exact count below rejects.
+    candidates = words if cond is None else words.where(cond)
+    exact = candidates.groupBy("word").agg(F.count("*").alias("cnt"))
     return exact.where(F.col("cnt") >= F.lit(threshold)).select(
         "word", F.col("cnt").cast("double").alias("cnt_est")
     )
