@@ -84,3 +84,10 @@ def live_interval_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
             out = part if out is None else out.unionByName(part)
     return out
+
+
+def socket_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Socket lines that repeat the line just before them from the same endpoint."""
+    from wordtally.operators.audit import repeated_lines
+
+    return repeated_lines(tables.socket_lines(spark, tables_dir))

@@ -51,3 +51,13 @@ RUNNING_TOTALS_MERGE_SQL = f"""
 WITH pb AS ({PER_BATCH_COUNTS_SQL})
 SELECT word, CAST(sum(cnt) AS BIGINT) AS cnt, max(batch_id) AS last_batch_id FROM pb GROUP BY word
 """
+
+SOCKET_REPEATS_SQL = """
+WITH ordered AS (
+  SELECT endpoint, line_id, value,
+         lag(line_id) OVER w AS previous_line_id, lag(value) OVER w AS pv
+  FROM socket_lines WINDOW w AS (PARTITION BY endpoint ORDER BY line_id)
+)
+SELECT endpoint, line_id, previous_line_id FROM ordered
+WHERE previous_line_id IS NOT NULL AND value IS NOT DISTINCT FROM pv
+"""
