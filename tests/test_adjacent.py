@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, tables_dir
-from tests.reference_text import py_lines, py_tokens, readable
+from tests.text_rules import py_lines, py_tokens, readable
 from wordtally.operators.adjacent import same_as_previous, with_previous
 from wordtally.plans import files, intervals
 from wordtally.plans import files_sql, intervals_sql

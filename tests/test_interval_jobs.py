@@ -1,4 +1,4 @@
-"""Interval batches and the totals merge against their reference SQL."""
+"""Interval batches and the totals merge against their check SQL."""
 
 from __future__ import annotations
 
@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_check_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, d)), rows_of_duck(duck_for(d), sql))

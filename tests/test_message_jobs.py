@@ -1,4 +1,4 @@
-"""Message-log jobs against their reference SQL, on the regular and the odd tables."""
+"""Message-log jobs against their check SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, sql):
+def test_job_matches_check_sql(spark, folder, name, sql):
     d = tables_dir(folder)
     actual = rows_of_spark(getattr(M, name)(spark, d))
     expected = rows_of_duck(duck_for(d), sql)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.reference_text import bad_chars, py_tokens
+from tests.text_rules import bad_chars, py_tokens
 from wordtally.functions.text import decode_utf8, decoding_error_count, split_lines, strip_bom, tokens
 
 TOKEN_CASES = [

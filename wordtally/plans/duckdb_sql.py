@@ -1,6 +1,6 @@
 """DuckDB expressions that restate the library's text rules in plain SQL.
 
-Reference queries over the same tables use them to state what a job returns
+Check queries over the same tables use them to state what a job returns
 without Spark.  ``utf8_repair_sql`` decodes a BLOB as UTF-8 and replaces
 each maximal ill-formed subsequence with U+FFFD, matching ``decode_utf8``.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the file audits that need no decompression."""
+"""Check SQL (DuckDB) for the file audits that need no decompression."""
 
 from __future__ import annotations
 

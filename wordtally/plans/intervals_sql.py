@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the interval batches in ``plans.intervals`` and the totals merge."""
+"""Check SQL (DuckDB) for the interval batches in ``plans.intervals`` and the totals merge."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the group reads and ledger audits.
+"""Check SQL (DuckDB) for the group reads and ledger audits.
 
 ``group_read_sql`` restates how a group resolves topics, positions, starts
 and batches; the constants below build on it.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the message-log jobs in ``plans.messages``.
+"""Check SQL (DuckDB) for the message-log jobs in ``plans.messages``.
 
 Each constant states, over the raw ``topic_messages`` table, what the job
 of the same name returns.  Tests run both and compare the rows.
