@@ -1,9 +1,10 @@
 """Per-batch outputs that a replayed batch overwrites instead of duplicating.
 
-A micro-batch writes under ``.../batch_id=<b>`` (and optionally
-``run_seq=<r>``) with dynamic partition overwrite.  A rerun of the same batch
-replaces its earlier files, including those a failed attempt left half
-written, and leaves every other batch untouched.
+A micro-batch writes to its own folder ``.../batch_id=<b>`` (or
+``.../run_seq=<r>/batch_id=<b>``).  A rerun of the same batch replaces that
+folder, including whatever a failed attempt left half written, and leaves
+every other batch untouched.  Reading the parent folder recovers the ids
+as partition columns.
 """
 
 from __future__ import annotations
@@ -14,21 +15,15 @@ from pyspark.sql import functions as F
 from wordtally.sinks.fs import exists
 
 
+def batch_path(path: str, batch_id: int, run_seq: int | None = None) -> str:
+    """The folder that holds one batch's output."""
+    run = "" if run_seq is None else f"/run_seq={int(run_seq)}"
+    return f"{path.rstrip('/')}{run}/batch_id={int(batch_id)}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, run_seq: int | None = None, fmt: str = "parquet") -> None:
-    """Write one batch's rows under its batch id, replacing an earlier attempt."""
-    keys = []
-    if run_seq is not None:
-        df = df.withColumn("run_seq", F.lit(int(run_seq)).cast("bigint"))
-        keys.append("run_seq")
-    df = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    keys.append("batch_id")
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .format(fmt)
-        .save(path)
-    )
+    """Write one batch's rows to its own folder, replacing an earlier attempt of the same batch."""
+    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id, run_seq))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
