@@ -113,3 +113,34 @@ def test_keyed_fold_stream_visits_only_changed_words(spark, dirs):
     run_to_end(start_foreach_batch(folded, sink, root + "/ck", output_mode="update"))
     got = by_batch(read_batches(spark, out).collect())
     assert got == CHANGED
+
+
+def test_line_stream_job_counts_each_batch_from_zero(spark, dirs):
+    root, inp = dirs
+    for i in range(4):
+        land(inp, i)
+    lines = text_stream(spark, inp)
+    run_to_end(jobs.start_line_stream_word_count(lines, root + "/counts", root + "/ck", interval=None))
+    assert by_batch(jobs.read_batch_counts(spark, root + "/counts").collect()) == {b: c for b, c in PER_BATCH.items() if c}
+
+
+def test_topic_job_tokenizes_each_payload_whole(spark, dirs):
+    root, inp = dirs
+    # Records of two topics, made up for the test; one payload holds a newline.
+    batches = [
+        [("t1", 0, 0, b"a b"), ("t2", 0, 0, b"a\nb a"), ("t1", 0, 1, None)],
+        [("t1", 0, 2, b""), ("t2", 0, 1, b"b  b")],
+    ]
+    schema = "topic string, partition int, offset bigint, value binary"
+    for i, rows in enumerate(batches):
+        path = f"{inp}/batch-{i}.parquet"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+        .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(inp)
+    )
+    run_to_end(jobs.start_topic_word_count(stream, root + "/counts", root + "/ck", interval=None))
+    got = by_batch(jobs.read_batch_counts(spark, root + "/counts").collect())
+    assert got == {0: {"a": 2, "b": 1, "a\nb": 1}, 1: {"": 2, "b": 2}}
