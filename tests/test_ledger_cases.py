@@ -116,3 +116,16 @@ def test_shared_cap_schedule_matches_simulation(spark, cap):
         pos.update(step)
         b += 1
     assert got == sorted(want)
+
+
+def test_kafka_options_resume_each_partition_at_its_start(spark):
+    import json
+
+    from wordtally.plans.groups import kafka_start_options, subscription_kafka_options
+
+    read = group_read_frames(log(spark), book(spark, [("g", 1, 0, "t,0,3")]), subs(spark), "g", cap=2)
+    opts = kafka_start_options(read, "b:9092", cap=2, threads=3)
+    assert json.loads(opts["startingOffsets"]) == {"t": {"0": 3, "1": 0}}
+    assert opts["subscribe"] == "t" and opts["maxOffsetsPerTrigger"] == "4" and opts["minPartitions"] == "3"
+    group = subscription_kafka_options(spark, subs(spark), "h", "b:9092")
+    assert group["subscribe"] == "t" and group["startingOffsets"] == "latest" and "minPartitions" not in group

@@ -151,3 +151,42 @@ def shared_cap_batches(
         "batch_id", "topic", "partition", "from_offset", "until_offset", "n_records"
     )
 
+
+
+def kafka_start_options(
+    read: GroupRead, bootstrap_servers: str, cap: int | None = DEFAULT_CAP, threads: int | None = None
+) -> dict[str, str]:
+    """Kafka source options for a group's run: its topics, stored start offsets and intake cap.
+
+    Start offsets list every partition of the group's topics, from the
+    group's start positions (one row per partition, a short list).  The
+    Kafka source takes one total cap per trigger, so the per-partition
+    cap is multiplied by the partition count.
+    """
+    from wordtally.sources.live import kafka_options, starting_offsets_json
+
+    rows = read.starts.select("topic", "partition", "start_offset").collect()
+    offsets = starting_offsets_json([(r.topic, r.partition, r.start_offset) for r in rows])
+    total = cap * max(len(rows), 1) if cap else None
+    return kafka_options(
+        bootstrap_servers,
+        read.topics,
+        starting_offsets=offsets,
+        max_offsets_per_trigger=total,
+        group_id_prefix=read.group_id,
+        min_partitions=threads,
+    )
+
+
+def subscription_kafka_options(
+    spark: SparkSession, subscriptions: DataFrame, group_id: str, bootstrap_servers: str
+) -> dict[str, str]:
+    """Kafka options for a consumer-group subscription: its topics, newest offsets, thread count."""
+    from wordtally.operators.subscriptions import subscription_topics as parse_topics
+    from wordtally.sources.live import kafka_options
+
+    rows = parse_topics(subscriptions.where(subscriptions.group_id == group_id)).orderBy("position").collect()
+    threads = rows[0].threads if rows else 1
+    return kafka_options(
+        bootstrap_servers, [r.topic for r in rows], group_id_prefix=group_id, min_partitions=threads
+    )
