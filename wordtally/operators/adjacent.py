@@ -17,12 +17,19 @@ DEFAULT_BUCKET = 1 << 16
 
 
 def with_previous(
-    df: DataFrame, keys: list[str], order: str, values: list[str], bucket: int = DEFAULT_BUCKET
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    values: list[str],
+    bucket: int = DEFAULT_BUCKET,
+    keep_first: bool = False,
 ) -> DataFrame:
-    """Rows that have a predecessor, with ``prev_<order>`` and ``prev_<value>`` columns.
+    """Rows with ``prev_<order>`` and ``prev_<value>`` columns from their predecessor.
 
     The predecessor is the row with the next lower ``order`` value in the
     same ``keys`` group; ``order`` must be an integer column, unique per group.
+    Only rows that have a predecessor are returned, unless ``keep_first``
+    adds each group's first row with null ``prev_`` columns.
     """
     sliced = df.select(*keys, order, *values, F.expr(f"{order} div {int(bucket)}").alias("_slice"))
     w = Window.partitionBy(*keys, "_slice").orderBy(order)
@@ -42,7 +49,14 @@ def with_previous(
         *keys, order, *values, *[F.col(f"_carry.{c}").alias(f"prev_{c}") for c in prev_cols]
     )
     cols = [*keys, order, *values, *[f"prev_{c}" for c in prev_cols]]
-    return inner.where(F.col(f"prev_{order}").isNotNull()).select(*cols).unionByName(linked.select(*cols))
+    out = inner.where(F.col(f"prev_{order}").isNotNull()).select(*cols).unionByName(linked.select(*cols))
+    if keep_first:
+        types = dict(sliced.dtypes)
+        first_rows = firsts.join(carry, [*keys, "_slice"], "left_anti").select(
+            *keys, order, *values, *[F.lit(None).cast(types[c]).alias(f"prev_{c}") for c in prev_cols]
+        )
+        out = out.unionByName(first_rows)
+    return out
 
 
 def same_as_previous(values: list[str]):

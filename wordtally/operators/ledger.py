@@ -8,10 +8,12 @@ committed_at, then commit_id), not by offset size, so a rewind wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtally.operators.adjacent import with_previous
 from wordtally.operators.joins import sized_broadcast
+from wordtally.operators.ranking import with_position
 
 LEDGER_COLUMNS = ["commit_id", "group_id", "run_seq", "batch_id", "committed_at", "entry"]
 # A valid entry: non-empty topic without ',' or ' ', then ASCII-digit partition and offset.
@@ -95,17 +97,29 @@ def consumer_lag(parsed: DataFrame, extents: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_window() -> Window:
-    return Window.partitionBy(*POSITION_KEY).orderBy(*COMMIT_ORDER)
+def _with_previous_commit(valid: DataFrame, keep_first: bool = False) -> DataFrame:
+    """Valid commits with ``prev_next_offset`` from the commit before them in their partition.
+
+    Commit order becomes a global position from a range-partitioned sort.
+    The predecessor link is then cut into slices, so one partition's long
+    commit history is not held by one task.
+    """
+    ranked = with_position(valid, [*POSITION_KEY, *COMMIT_ORDER], "_pos")
+    return with_previous(
+        ranked,
+        POSITION_KEY,
+        "_pos",
+        ["commit_id", "run_seq", "batch_id", "next_offset"],
+        keep_first=keep_first,
+    )
 
 
 def offset_rewinds(parsed: DataFrame) -> DataFrame:
     """Valid commits whose offset is lower than the previous valid commit's."""
-    prev = F.lag("next_offset").over(_ordered_window())
     return (
-        valid_commits(parsed)
-        .select(*POSITION_KEY, "commit_id", prev.alias("previous_offset"), "next_offset")
-        .where(F.col("next_offset") < F.col("previous_offset"))
+        _with_previous_commit(valid_commits(parsed))
+        .where(F.col("next_offset") < F.col("prev_next_offset"))
+        .select(*POSITION_KEY, "commit_id", F.col("prev_next_offset").alias("previous_offset"), "next_offset")
     )
 
 
@@ -152,15 +166,14 @@ def expired_positions(parsed: DataFrame, extents: DataFrame) -> DataFrame:
 
 def committed_ranges(parsed: DataFrame) -> DataFrame:
     """Each valid commit with the range it consumed: [previous commit's offset, its offset)."""
-    prev = F.lag("next_offset").over(_ordered_window())
-    return valid_commits(parsed).select(
+    return _with_previous_commit(valid_commits(parsed), keep_first=True).select(
         "group_id",
         "commit_id",
         "run_seq",
         "batch_id",
         "topic",
         "partition",
-        prev.alias("from_offset"),
+        F.col("prev_next_offset").alias("from_offset"),
         F.col("next_offset").alias("until_offset"),
     )
 
