@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import batching, ledger
 from wordtally.plans import tables
-from wordtally.session import new_run_folder
+from wordtally.session import checkpoint_root, new_run_folder
 from wordtally.sinks.positions import PositionsTable
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -67,8 +67,14 @@ def expired_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_batch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The range each commit consumed and how many records lay in it."""
-    ranges = ledger.committed_ranges(_parsed(spark, tables_dir))
+    """The range each commit consumed and how many records lay in it.
+
+    The ranges (one row per commit) feed three parts of the count, so they
+    are checkpointed once to the shared checkpoint folder instead of being
+    recomputed.
+    """
+    checkpoint_root(spark)
+    ranges = ledger.committed_ranges(_parsed(spark, tables_dir)).checkpoint(eager=True)
     counted = batching.records_in_ranges(tables.messages(spark, tables_dir), ranges)
     return counted.select(
         "group_id", "commit_id", "run_seq", "batch_id", "topic", "partition",
