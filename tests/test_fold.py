@@ -46,3 +46,12 @@ def test_caller_fold_over_many_keys_and_buckets(spark):
 
     got = sorted(tuple(r) for r in keyed_fold(df, "word", "batch_id", "cnt", fold=minus, buckets=5).collect())
     assert got == brute(rows, lambda k, v, s: (100 if s is None else s) - v)
+
+
+def test_pandas_sum_fold_equals_builtin_window(spark):
+    from wordtally.operators.fold import sum_fold
+
+    df = spark.createDataFrame(ROWS, "batch_id bigint, word string, cnt bigint")
+    builtin = sorted(tuple(r) for r in keyed_fold(df, "word", "batch_id", "cnt").collect())
+    pandas_path = sorted(tuple(r) for r in keyed_fold(df, "word", "batch_id", "cnt", fold=sum_fold, buckets=4).collect())
+    assert pandas_path == builtin
