@@ -129,3 +129,18 @@ def test_kafka_options_resume_each_partition_at_its_start(spark):
     assert opts["subscribe"] == "t" and opts["maxOffsetsPerTrigger"] == "4" and opts["minPartitions"] == "3"
     group = subscription_kafka_options(spark, subs(spark), "h", "b:9092")
     assert group["subscribe"] == "t" and group["startingOffsets"] == "latest" and "minPartitions" not in group
+
+
+def test_ledger_store_keeps_text_group_ids(spark, tmp_path):
+    from wordtally.sinks.ledger_store import LedgerStore
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"))
+    rows = spark.createDataFrame(
+        [("007", 1, 0, "t", 0, 12), ("007", 1, 0, "t", 1, 3)],
+        "group_id string, run_seq bigint, batch_id bigint, topic string, partition int, next_offset bigint",
+    )
+    store.commit(rows)
+    store.commit(rows)
+    got = sorted((r.group_id, r.run_seq, r.batch_id, r.entry) for r in store.own_commits().collect())
+    assert got == [("007", 1, 0, "t,0,12"), ("007", 1, 0, "t,1,3")]
+    assert [tuple(r) for r in store.committed_batches("007").collect()] == [(1, 0)]

@@ -53,3 +53,31 @@ def test_small_cap_gives_several_batches(spark):
     update = {(r.batch_id, r.word): r.cnt for r in M.running_counts_update(spark, d, cap=40).collect()}
     every = {(r.batch_id, r.word): r.cnt for r in running.collect()}
     assert all(every[k] == v for k, v in update.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_payload_sizes_match_exact_statistics(spark, folder):
+    import collections
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from tests.text_rules import py_tokens
+
+    d = tables_dir(folder)
+    rows = pq.read_table(os.path.join(d, "topic_messages.parquet"), columns=["topic", "value"]).to_pylist()
+    by_topic = collections.defaultdict(list)
+    for r in rows:
+        by_topic[r["topic"]].append(r["value"])
+    got = {r.topic: r for r in M.payload_sizes(spark, d).collect()}
+    assert set(got) == set(by_topic)
+    for topic, values in by_topic.items():
+        r = got[topic]
+        sizes = sorted(len(v) for v in values if v is not None)
+        toks = sorted(len(py_tokens(v.decode("utf-8", "replace"))) for v in values if v is not None)
+        assert (r.n_records, r.n_null) == (len(values), sum(v is None for v in values))
+        assert (r.bytes_min, r.bytes_max, r.tokens_min, r.tokens_max) == (sizes[0], sizes[-1], toks[0], toks[-1])
+        for got_q, q in [(r.bytes_p25, 0.25), (r.bytes_median, 0.5), (r.bytes_p75, 0.75)]:
+            lo, hi = np.quantile(sizes, [max(q - 0.02, 0), min(q + 0.02, 1)])
+            assert lo <= got_q <= hi

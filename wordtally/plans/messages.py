@@ -162,3 +162,8 @@ def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = 0.001) -
 def approx_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-min estimates of every word's occurrences, never below the truth."""
     return sketches.word_frequency_estimates(counts.explode_words(_payloads(spark, tables_dir)))
+
+
+def payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic, payload sizes in bytes and tokens, to size the per-batch cap."""
+    return audit.payload_sizes(tables.messages(spark, tables_dir))
