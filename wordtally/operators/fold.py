@@ -11,12 +11,16 @@ the bucket at once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BUCKET = 1_000_000  # most rows one pandas fold call holds
+
 # fold(keys, new_values, old_state) -> new_state on aligned pandas Series;
 # old_state is NaN/None where a key has no state yet.
 Fold = Callable[[pd.Series, pd.Series, pd.Series], pd.Series]
@@ -40,14 +44,22 @@ def keyed_fold(
 
     ``df`` must hold at most one row per key and order value, such as
     per-batch counts.  When several occurrences of a key fall in one batch,
-    they are combined before the fold sees them.
+    they are combined before the fold sees them.  Unless ``buckets`` is
+    given, the bucket count grows with the row count, so one pandas call
+    holds at most about ``ROWS_PER_BUCKET`` rows.
     """
     if fold is None:
         w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select(order, key, F.sum(value).over(w).cast(state_type).alias("state"))
 
     spark = df.sparkSession
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+    if buckets is None:
+        # Each pandas group is one bucket; size the bucket count from the measured rows.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+        n = max(floor, math.ceil(df.count() / ROWS_PER_BUCKET))
+    else:
+        n = buckets
     schema = f"{order} {df.schema[order].dataType.simpleString()}, {key} {df.schema[key].dataType.simpleString()}, state {state_type}"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
