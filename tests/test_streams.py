@@ -144,3 +144,21 @@ def test_topic_job_tokenizes_each_payload_whole(spark, dirs):
     run_to_end(jobs.start_topic_word_count(stream, root + "/counts", root + "/ck", interval=None))
     got = by_batch(jobs.read_batch_counts(spark, root + "/counts").collect())
     assert got == {0: {"a": 2, "b": 1, "a\nb": 1}, 1: {"": 2, "b": 2}}
+
+
+def test_interval_report_counts_lines_per_batch(spark, dirs):
+    root, inp = dirs
+    # Socket lines landed as two files, made up for the test.
+    schema = "line_id bigint, value string"
+    for i, rows in enumerate([[(1, "a"), (2, "b b")], [(3, ""), (4, "c"), (5, "d")]]):
+        path = f"{inp}/part-{i}.parquet"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+        .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(inp)
+    )
+    run_to_end(jobs.start_interval_report(stream, root + "/report", root + "/ck", interval=None))
+    got = sorted((r.batch_id, r.n_records, r.first_line_id, r.last_line_id) for r in read_batches(spark, root + "/report").collect())
+    assert got == [(0, 2, 1, 2), (1, 3, 3, 5)]
