@@ -162,3 +162,12 @@ def test_interval_report_counts_lines_per_batch(spark, dirs):
     run_to_end(jobs.start_interval_report(stream, root + "/report", root + "/ck", interval=None))
     got = sorted((r.batch_id, r.n_records, r.first_line_id, r.last_line_id) for r in read_batches(spark, root + "/report").collect())
     assert got == [(0, 2, 1, 2), (1, 3, 3, 5)]
+
+
+def test_running_totals_update_mode_emits_changed_words(spark, dirs):
+    root, inp = dirs
+    for i in range(4):
+        land(inp, i)
+    job = jobs.RunningWordCount(None, root + "/out")
+    run_to_end(job.start_totals(text_stream(spark, inp), root + "/ck", mode="update"))
+    assert by_batch(job.snapshots(spark).collect()) == CHANGED
