@@ -171,3 +171,39 @@ def test_running_totals_update_mode_emits_changed_words(spark, dirs):
     job = jobs.RunningWordCount(None, root + "/out")
     run_to_end(job.start_totals(text_stream(spark, inp), root + "/ck", mode="update"))
     assert by_batch(job.snapshots(spark).collect()) == CHANGED
+
+
+def test_record_action_runs_on_every_record_of_each_batch(spark, dirs):
+    import datetime as dt
+
+    from wordtally.sinks.ledger_store import LedgerStore
+
+    root, inp = dirs
+    # Log records of one topic, made up for the test.
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, append_time timestamp"
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    for i, rows in enumerate([[("t", 0, 0, None, b"a b", t0, t0), ("t", 0, 1, None, None, t0, t0)], [("t", 0, 2, None, b"c", t0, t0)]]):
+        path = f"{inp}/batch-{i}.parquet"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    starts = spark.createDataFrame([("t", 0, 0, 3)], "topic string, partition int, start_offset bigint, end_offset bigint")
+    seen = root + "/seen"
+    os.makedirs(seen)
+
+    def action(rows):
+        import uuid
+
+        lines = [r.line for r in rows]
+        with open(os.path.join(seen, uuid.uuid4().hex), "w") as fh:
+            fh.write("\n".join(lines))
+
+    job = jobs.ResumableWordCount(LedgerStore(spark, root + "/ledger"), root + "/out", "g", 1, starts, cap=2, record_action=action)
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+        .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(inp)
+    )
+    run_to_end(job.start(stream, root + "/ck"))
+    got = sorted(x for name in os.listdir(seen) for x in open(os.path.join(seen, name)).read().split("\n") if x)
+    assert got == ["(t,a b)", "(t,c)", "(t,null)"]
+    assert sorted(tuple(r) for r in job.store.committed_batches("g").collect()) == [(1, 0), (1, 1)]
