@@ -45,13 +45,6 @@ def token_count(col: Column | str) -> Column:
     return F.coalesce(F.size(tokens(col)), F.lit(0)).cast("bigint")
 
 
-def empty_token_count(col: Column | str) -> Column:
-    """Number of empty tokens of ``tokens(col)``; 0 for null."""
-    return F.coalesce(
-        F.size(F.filter(tokens(col), lambda t: t == "")), F.lit(0)
-    ).cast("bigint")
-
-
 def strip_bom(col: Column | str) -> Column:
     """Drop one byte-order mark at the very start of a decoded text."""
     c = F.col(col) if isinstance(col, str) else col

@@ -145,27 +145,18 @@ def top_per_batch(per_batch: DataFrame, n: int = 10) -> DataFrame:
 def text_stats(df: DataFrame, text_col: str = "value") -> DataFrame:
     """One row: records, tokens, distinct words, empty tokens and null texts.
 
-    Tokens are counted per record and summed.  Only the distinct word count
-    needs the exploded words, and it aggregates by word first.
+    ``posexplode_outer`` keeps one row for a record without tokens, so
+    records are counted as rows at position 0 or without a position.  All
+    five figures come from a single aggregation.
     """
-    from wordtally.functions.text import empty_token_count, token_count
-
-    per_record = df.select(
-        token_count(text_col).alias("n_tok"),
-        empty_token_count(text_col).alias("n_emp"),
-        F.col(text_col).isNull().cast("bigint").alias("is_null"),
-    ).agg(
-        F.count("*").alias("n_records"),
-        F.coalesce(F.sum("n_tok"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.coalesce(F.sum("n_emp"), F.lit(0)).cast("bigint").alias("n_empty"),
-        F.coalesce(F.sum("is_null"), F.lit(0)).cast("bigint").alias("n_null"),
+    rows = df.select(
+        F.col(text_col).isNull().alias("is_null"),
+        F.posexplode_outer(tokens(text_col)).alias("pos", "word"),
     )
-    distinct = explode_words(df, text_col).groupBy("word").count().agg(
-        F.count("*").cast("bigint").alias("n_words")
+    return rows.agg(
+        F.count_if((F.col("pos") == 0) | F.col("pos").isNull()).cast("bigint").alias("n_records"),
+        F.count("word").cast("bigint").alias("n_tokens"),
+        F.countDistinct("word").cast("bigint").alias("n_words"),
+        F.count_if(F.col("word") == "").cast("bigint").alias("n_empty"),
+        F.count_if(F.col("pos").isNull() & F.col("is_null")).cast("bigint").alias("n_null"),
     )
-    return _one_row_pair(per_record, distinct)
-
-
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row frames side by side by joining on a constant key."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
