@@ -54,8 +54,8 @@ def telling_stems(texts: list[str], toxic: np.ndarray) -> list[str]:
         return 2 * (bad * np.log(bad / expected) + (good * np.log(good / (bad + good - expected)) if good else 0))
 
     stems: list[str] = []
-    for least, stem in sorted(((-g(s), s) for s in held[1])):
-        if -least < LEAST_G or len(stems) == STEMS:
+    for found, _, stem in sorted(((g(s), len(s), s) for s in held[1]), reverse=True):  # the longest of equals
+        if found < LEAST_G or len(stems) == STEMS:
             break
         if not any(stem.startswith(s) or s.startswith(stem) for s in stems):
             stems.append(stem)
