@@ -140,7 +140,7 @@ def pack(
         kind = None
         for batch in text_slices(batches, text):
             kind = batch.column(key).type
-            for doc, ids in zip(batch.column(key).to_pylist(), encoder.encode(batch.column(text).to_pylist())):
+            for doc, ids in zip(batch.column(key).to_pylist(), encoder.encode(batch.column(text))):
                 packer.add(Piece(doc, 0, memoryview(ids + end), len(ids) // ID_BYTES + 1))
                 if len(packer.full) >= SEQUENCES_AT_ONCE:
                     yield finished()

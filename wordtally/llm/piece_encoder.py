@@ -9,17 +9,47 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Letters and digits of Latin scripts, whose classes every Unicode version agrees on.
-_LATIN = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
-#: A piece is white space and what follows up to the next space or newline.  Punctuation after a Latin word starts
-#: a piece of its own.  White space of other kinds never ends a piece, as it can share a token with the next space.
-_PIECES = re.compile(rf" ?[{_LATIN}]+(?=[ \n.,])|[ \n]*[^ \n]+(?:(?<=\s)[ \n]+[^ \n]*)*|[ \n]+")
-#: Pieces remembered by one worker, at most.
-_REMEMBERED = 400_000
+from wordtally.llm.text_batches import Texts
+
+_LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
+_WORD = re.compile(f" ?[{''.join(_LETTERS)}]+")
+#: Pieces of one generation.  A worker remembers two: what was not met during the last one is forgotten.
+_GENERATION = 150_000
+#: Pieces handed to the tokenizer at once, which needs far more memory for each than the ids take.
+_AT_ONCE = 10_000
+
+
+def _table(*values: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+_SPACE, _STOP = _table(0x20, 0x0A), _table(*b".,")
+_PLAIN, _LETTER = _table(*range(0x21, 0x7F)), _table(*range(48, 58), *range(65, 91), *range(97, 123))
+
+
+def piece_starts(texts: Texts) -> np.ndarray:
+    """Where the texts can be cut (in bytes) without changing their tokens.
+
+    A cut goes before a space or newline, unless white space of any kind comes before it, and before a full
+    stop or comma that follows a letter or digit.
+    """
+    n = len(texts.data)
+    data = np.concatenate([np.zeros(3, np.uint8), texts.data])
+    third, second, last, here = data[:n], data[1 : n + 1], data[2 : n + 2], data[3:]
+    accented = (second == 0xC3) & (last != 0x97) & (last != 0xB7)
+    # Other characters of two bytes follow 0xC4 or more; of three, white space is among those with these two bytes.
+    wide = (last >= 0x80) & ~((third >= 0xE1) & (third <= 0xE3) & np.isin(second, (0x80, 0x81, 0x9A))) & (second != 0xC2)
+    start = _SPACE[here] & (_PLAIN[last] | wide) | _STOP[here] & (_LETTER[last] | accented)
+    start[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+    return np.flatnonzero(start)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -38,16 +68,52 @@ class PieceEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.symbols = str.maketrans({c: self._symbols(c) for c in _LETTERS} | {" ": self._symbols(" a")[:-1]})
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [_PIECES.findall(t or "") for t in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text in an Arrow string column; none for a null."""
+        texts = Texts.of(column)
+        starts = piece_starts(texts)
+        ends = pa.py_buffer(np.append(starts, len(texts.data)))
+        pieces = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(texts.data)).dictionary_encode()
+        ids = self._ids(pieces.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        order = pieces.indices.to_numpy()
+        sizes = sizes[order]
+        after = np.cumsum(sizes)
+        joined = flat[np.arange(sizes.sum()) + np.repeat(first[order] - after + sizes, sizes)]
+        cuts = np.append(0, after)[np.searchsorted(starts, texts.offsets)]
+        return [joined[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > _GENERATION:
+            self.known, self.older = {}, self.known
+        missing = set(pieces).difference(self.known)
+        self.known.update((piece, self.older[piece]) for piece in missing.intersection(self.older))
+        missing.difference_update(self.older)
+        new = []
+        for piece in missing:
+            if _WORD.fullmatch(piece):
+                self.known[piece] = self._word(piece)
+            else:
+                new.append(piece)
+        for at in range(0, len(new), _AT_ONCE):
+            some = new[at : at + _AT_ONCE]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = array("I", found.ids).tobytes()
+        return [self.known[piece] for piece in pieces]
+
+    def _symbols(self, text: str) -> str:
+        """How the vocabulary spells a short text once it is normalized and split."""
+        normal = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(text) if normal else text)[0][0]
+
+    def _word(self, piece: str) -> bytes:
+        """Ids of a word of Latin letters, which are spelled one by one and never split."""
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.symbols))]).tobytes()
 
 
 _encoders: dict[int, PieceEncoder] = {}

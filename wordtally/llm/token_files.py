@@ -123,7 +123,7 @@ def write_token_files(
         for batch in text_slices(batches, text):
             writer = writer or SequenceWriter(f"{folder}/{file}", width)
             sizes, first = [], []
-            for ids in encoder.encode(batch.column(text).to_pylist()):
+            for ids in encoder.encode(batch.column(text)):
                 ids = np.append(np.frombuffer(ids, "<u4"), END_OF_DOCUMENT)
                 first.append(writer.add(ids))
                 sizes.append(len(ids))
