@@ -201,7 +201,8 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     """
     groups = near_duplicate_groups(docs, text, key)
     kept = groups.where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    one = docs.join(kept, key, "left_semi").dropDuplicates([key])
+    return docs.where(F.col(key).isNull()).unionByName(one)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
