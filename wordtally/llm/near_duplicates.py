@@ -3,16 +3,21 @@
 MinHash samples of every document serve twice.  Bands of them send similar
 documents to common buckets.  Folded into a small bitmap of parities (an odd
 sketch), they also tell from the bits in which two documents differ how similar
-these are, which discards most chance neighbours cheaply.  What remains is checked on
-the full shingle sets, so that every link is exact.
+these are, which discards most chance neighbours cheaply.  A second sketch holds the
+parities of all shingles: sets differ in at least as many shingles as their sketches do
+in bits, which is nearly exact for short documents.  What remains is checked on the full
+shingle sets, so that every link is exact.
 
 Documents with equal sets form a class, and only one of each class is compared.
-Within a bucket each class is first compared with one leader.  Then only those
-classes of a bucket are compared that are not connected yet.
+Within a bucket each class is first compared with one leader, then with others in
+a few more turns, which connects large groups.  At last those classes of a bucket are
+compared with each other that are not connected by then.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +32,11 @@ SIMILAR_PERCENT = 80
 #: share one in six, and those 10 % alike one in 25,000.
 BANDS, BAND_SAMPLES = 40, 6
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
-#: Two documents that are 80 % alike differ in 80 bits on average, with a deviation of 12; this is five more.
-MOST_DIFFERENT_BITS = 140
+SKETCH_BITS = 1024
+#: Two documents that are 80 % alike differ in 88 bits on average, with a deviation of 11; this is five more.
+MOST_DIFFERENT_BITS = 143
+#: Turns with one leader for each bucket, before all pairs that are left are compared.
+LEADER_TURNS = 2
 
 _MULTIPLY, _ADD = (mix(np.arange(SAMPLES, dtype=np.uint64) + np.uint64(seed)).astype(np.uint32) for seed in (1, 1000))
 _MULTIPLY |= np.uint32(1)
@@ -58,11 +65,11 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(column: pa.Array, size: int) -> pa.Array:
-    """Size and hash of each text's shingle set, its band keys and its odd sketch; no bands for an empty set."""
+    """Size and hash of each text's shingle set, its band keys and its two sketches; no bands for an empty set."""
     codes, first = shingle_sets(column, size)
     n = np.diff(first)
     some = np.flatnonzero(n)
-    whole, bands, sketch = np.zeros((len(n), 2), np.uint64), np.zeros((len(some), BANDS), np.uint64), None
+    whole, bands, sketch = np.zeros((len(n), 2), np.uint64), np.zeros((len(some), BANDS), np.uint64), []
     if len(some):
         starts = first[:-1][some]
         for i, salt in enumerate((17, 71)):
@@ -72,24 +79,32 @@ def _signatures(column: pa.Array, size: int) -> pa.Array:
         for i, sample in enumerate(samples):
             bands[:, i // BAND_SAMPLES] = mix(bands[:, i // BAND_SAMPLES] + sample + np.uint64(i << 32))
         bit = mix(samples + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))[:, None]) % np.uint64(SKETCH_BITS)
-        at = np.arange(len(some)) * SKETCH_BITS + bit.astype(np.int64)
-        odd = np.bincount(at.ravel(), minlength=len(some) * SKETCH_BITS) & 1
-        sketch = np.packbits(odd.astype(bool)).view(np.int64)
+        row = np.repeat(np.arange(len(some)), n[some])
+        sketch = np.hstack([
+            _parities(np.arange(len(some)), bit, len(some)), _parities(row, mix(codes + np.uint64(5)) % np.uint64(SKETCH_BITS), len(some)),
+        ]).ravel()
     lists = lambda values, width: pa.ListArray.from_arrays(
         np.append(0, np.cumsum((n > 0) * width)).astype(np.int32), pa.array(values, pa.int64())
     )
     return pa.StructArray.from_arrays(
         [
             pa.array(n, pa.int64()), pa.array(whole[:, 0].view(np.int64)), pa.array(whole[:, 1].view(np.int64)),
-            lists(bands.ravel().view(np.int64), BANDS), lists([] if sketch is None else sketch, SKETCH_BITS // 64),
+            lists(bands.ravel().view(np.int64), BANDS), lists(sketch, 2 * SKETCH_BITS // 64),
         ],
         ["n_shingles", "set_a", "set_b", "bands", "sketch"],
     )
 
 
-def different_bits(a: Column, b: Column) -> Column:
-    """Bits in which two odd sketches differ."""
-    return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(1, SKETCH_BITS // 64)), F.bit_count(F.get(a, 0).bitwiseXOR(F.get(b, 0))))
+def _parities(rows: np.ndarray, bits: np.ndarray, n_rows: int) -> np.ndarray:
+    """A bitmap for each row, as 64-bit numbers: which of its bits occur an odd number of times."""
+    odd = np.bincount((rows * SKETCH_BITS + bits.astype(np.int64)).ravel(), minlength=n_rows * SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(n_rows, -1)
+
+
+def different_bits(a: Column, b: Column, which: int = 0) -> Column:
+    """Bits in which two documents' sketches differ: those of the samples (0), or those of all shingles (1)."""
+    words = range(which * SKETCH_BITS // 64, (which + 1) * SKETCH_BITS // 64)
+    return reduce(Column.__add__, [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in words])
 
 
 class _Steps:
@@ -142,14 +157,23 @@ def near_duplicate_groups(
     signed = with_text_column(rows, "text", "s", kind, lambda column: _signatures(column, shingle_words))
     signed = steps.keep(signed.select("id", "s.*"))
     classes = signed.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+        F.first("n_shingles").alias("n"),
     )
     classes = steps.keep(classes)
 
     bands = classes.select("rep", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = steps.keep(bands.join(leaders.drop("n"), "band"))
-    sketches = classes.select("rep", "sketch")
+    several = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = steps.keep(bands.join(several, "band"))
+    sketches = classes.select("rep", "n", "sketch")
+    others = sketches.toDF("other", "other_n", "other_sketch")
+    bits = different_bits(F.col("sketch"), F.col("other_sketch"))
+    both, differing = F.col("n") + F.col("other_n"), different_bits(F.col("sketch"), F.col("other_sketch"), 1)
+    maybe_similar = (
+        (100 * F.least("n", "other_n") >= similar_percent * F.greatest("n", "other_n"))
+        & (100 * (both - differing) >= similar_percent * (both + differing))
+        & (bits <= MOST_DIFFERENT_BITS)
+    )
 
     def similar(pairs: DataFrame) -> DataFrame:
         """Of the pairs (a, b), those whose full sets are alike."""
@@ -164,23 +188,32 @@ def near_duplicate_groups(
         union = F.size("set_a") + F.size("set_b") - common
         return steps.keep(both.where(100 * common >= similar_percent * union).select("a", "b"))
 
-    # First every class is compared with the most similar of its buckets' leaders.
-    led = shared.where("rep > leader").select("rep", "leader").distinct()
-    led = led.join(sketches, "rep").join(sketches.toDF("leader", "other"), "leader")
-    led = led.withColumn("bits", different_bits(F.col("sketch"), F.col("other"))).where(F.col("bits") <= MOST_DIFFERENT_BITS)
-    nearest = led.groupBy("rep").agg(F.min(F.struct("bits", "leader")).alias("best"))
-    links = similar(steps.keep(nearest.select(F.col("rep").alias("a"), F.col("best.leader").alias("b"))))
-    roots = connected_components(links, steps.keep)
-
-    # Then come all pairs that share a bucket and are not connected by now.
-    members = shared.select("band", "rep").join(roots.toDF("rep", "root"), "rep", "left")
-    members = members.select("band", "rep", F.coalesce("root", "rep").alias("root"))
-    split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    members = steps.keep(members.join(split.select("band"), "band", "left_semi").join(sketches, "rep"))
-    others = members.toDF("b", "band", "other_root", "other")
-    apart = (F.col("root") < F.col("other_root")) & (different_bits(F.col("sketch"), F.col("other")) <= MOST_DIFFERENT_BITS)
-    pairs = members.join(others, "band").where(apart).select(F.col("rep").alias("a"), "b").distinct()
-    links = links.union(similar(steps.keep(pairs)))
+    def not_connected(roots: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+        """Members of the buckets that hold several groups, and such buckets with a leader that depends on the turn."""
+        members = shared.join(roots.toDF("rep", "root"), "rep", "left").select("band", "rep", F.coalesce("root", "rep").alias("root"))
+        split = members.groupBy("band").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"),
+            F.min(F.struct(F.xxhash64("rep", F.lit(turn)), F.col("rep").alias("rep"), F.col("root").alias("root"))).alias("leader"),
+        )
+        return members, split.where("low < high")
+
+    links = shared.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
+    roots = links.toDF("node", "root")
+    for turn in range(LEADER_TURNS):
+        members, split = not_connected(roots, turn)
+        led = members.join(split, "band").where("root <> leader.root").select("rep", F.col("leader.rep").alias("other")).distinct()
+        led = led.join(sketches, "rep").join(others, "other").where(maybe_similar)
+        nearest = led.groupBy("rep").agg(F.min(F.struct(bits.alias("bits"), "other")).alias("best"))
+        links = links.union(similar(steps.keep(nearest.select(F.col("rep").alias("a"), F.col("best.other").alias("b")))))
+        roots = connected_components(links, steps.keep)
+
+    members, split = not_connected(roots, 0)
+    # Most of a large bucket is in one group by now; its members need not be compared with each other again.
+    members = steps.keep(members.join(split.select("band", "low"), "band").join(sketches, "rep"))
+    others = members.select("rep", "band", "root", "n", "sketch").toDF("other", "band", "other_root", "other_n", "other_sketch")
+    apart = (F.col("other_root") == F.col("low")) | (F.col("root") < F.col("other_root"))
+    pairs = members.where("root <> low").join(others, "band").where(apart & maybe_similar)
+    links = links.union(similar(steps.keep(pairs.select(F.col("rep").alias("a"), F.col("other").alias("b")).distinct())))
     roots = connected_components(links, steps.keep)
 
     classes = classes.select("set_a", "set_b", "rep").join(roots.toDF("rep", "root"), "rep", "left")
