@@ -95,29 +95,6 @@ def test_position_above_end_reads_nothing_and_reports_idle(spark):
     assert all(f == u == 9 for b, _, p, f, u in got if p == 0)
 
 
-@pytest.mark.parametrize("cap", [1, 3, 7, 50])
-def test_shared_cap_schedule_matches_simulation(spark, cap):
-    starts = spark.createDataFrame(
-        [("t", 0, 0, 40), ("t", 1, 5, 6), ("t", 2, 10, 10), ("u", 0, 3, 25)],
-        "topic string, partition int, start_offset bigint, end_offset bigint",
-    )
-    got = sorted(tuple(r) for r in batching.shared_cap_schedule(starts, cap).collect())
-    pos = {("t", 0): 0, ("t", 1): 5, ("t", 2): 10, ("u", 0): 3}
-    end = {("t", 0): 40, ("t", 1): 6, ("t", 2): 10, ("u", 0): 25}
-    want, b = [], 0
-    while any(end[k] > pos[k] for k in pos):
-        total = sum(end[k] - pos[k] for k in pos)
-        step = {}
-        for k in sorted(pos):
-            share = cap * ((end[k] - pos[k]) / total)
-            take = int(share) if share >= 1 else (1 if share > 0 else 0)
-            step[k] = min(end[k], pos[k] + take)
-            want.append((b, k[0], k[1], pos[k], step[k]))
-        pos.update(step)
-        b += 1
-    assert got == sorted(want)
-
-
 def test_kafka_options_resume_each_partition_at_its_start(spark):
     import json
 

@@ -26,7 +26,7 @@ def test_kafka_options_for_a_capped_group_reader():
         "kafka.bootstrap.servers": "b1:9092,b2:9092",
         "subscribe": "feed.posts,feed.comments",
         "startingOffsets": '{"feed.posts": {"0": 5}}',
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "90000",
         "groupIdPrefix": "wc-multi",
         "minPartitions": "2",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtally.operators.joins import sized_broadcast
+from wordtally.operators.joins import settled
 
 DEFAULT_CAP = 15_000  # 3,000 records per second per partition over a 5 s batch
 PARTITION_KEY = ["topic", "partition"]
@@ -80,9 +80,9 @@ def records_from(raw: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's ``start_offset``, with that column.
 
     Partitions absent from ``starts`` are not read.  ``starts`` has one row
-    per partition and is broadcast after a size check.
+    per partition and is written first, so that Spark knows its size.
     """
-    small = sized_broadcast(starts.select(*PARTITION_KEY, "start_offset"))
+    small = settled(starts.select(*PARTITION_KEY, "start_offset"))
     return raw.join(small, PARTITION_KEY, "inner").where(
         F.col("offset") >= F.col("start_offset")
     )
@@ -150,8 +150,8 @@ def records_below(raw: DataFrame, points: DataFrame, bucket: int = RANK_BUCKET)
     Whole buckets of offsets below x come from a running sum over
     per-bucket counts.  A bucket holds at most ``bucket`` records, so a hot
     partition is spread over many rows.  The records of x's own bucket are
-    counted by joining the points, broadcast after a size check, with the
-    log.  The log is scanned for three narrow columns and never shuffled.
+    counted by joining the points, written first so that their size is known,
+    with the log.  The log is scanned for three narrow columns and never shuffled.
     """
     log = raw.select("topic", "partition", "offset", F.expr(f"offset div {bucket}").alias("bucket"))
     per_bucket = log.groupBy("topic", "partition", "bucket").agg(F.count("*").alias("n"))
@@ -174,7 +174,7 @@ def records_below(raw: DataFrame, points: DataFrame, bucket: int = RANK_BUCKET)
         .where(F.col("kind") == 0)
         .select("topic", "partition", "x", "bucket", "below")
     )
-    small = sized_broadcast(pts)
+    small = settled(pts)
     partial = (
         log.join(small, ["topic", "partition", "bucket"], "inner")
         .where(F.col("offset") < F.col("x"))
@@ -208,55 +208,3 @@ def records_in_ranges(raw: DataFrame, ranges: DataFrame) -> DataFrame:
         F.coalesce("hi", F.lit(0)) - F.coalesce("lo", F.lit(0)),
     ).otherwise(F.lit(0))
     return out.withColumn("n_records", n.cast("bigint")).drop("lo", "hi")
-
-
-def shared_cap_schedule(starts: DataFrame, total_cap: int) -> DataFrame:
-    """Batches a reader with one total offset cap per trigger would cut.
-
-    In every trigger each partition gets a share of the cap in proportion to
-    its remaining backlog: floor(cap * backlog / total backlog), rounded up
-    when below one so small partitions are not starved, and never past the
-    partition's end.  Triggers repeat until every partition is read.  This
-    is how a Kafka reader applies ``maxOffsetsPerTrigger``.
-
-    Each trigger depends on every partition's backlog, so the schedule is
-    computed in one pandas task over the partition table.  That table has
-    one row per log partition and never holds records.
-    Columns: batch_id, topic, partition, from_offset, until_offset.
-    """
-    import numpy as np
-    import pandas as pd
-
-    cap = int(total_cap)
-
-    def schedule(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["topic", "partition"]).reset_index(drop=True)
-        pos = pdf["start_offset"].to_numpy(dtype=np.int64).copy()
-        end = np.maximum(pdf["end_offset"].to_numpy(dtype=np.int64), pos)
-        out = []
-        b = 0
-        while (end - pos).sum() > 0:
-            backlog = end - pos
-            total = backlog.sum()
-            share = cap * (backlog / total)
-            take = np.where(share < 1, np.ceil(share), np.floor(share)).astype(np.int64)
-            nxt = np.minimum(end, pos + take)
-            out.append(pd.DataFrame({
-                "batch_id": b, "topic": pdf["topic"], "partition": pdf["partition"],
-                "from_offset": pos.copy(), "until_offset": nxt,
-            }))
-            pos = nxt
-            b += 1
-        if not out:
-            return pd.DataFrame({"batch_id": [], "topic": [], "partition": [], "from_offset": [], "until_offset": []})
-        return pd.concat(out, ignore_index=True)
-
-    return (
-        starts.select("topic", "partition", "start_offset", "end_offset")
-        .withColumn("_all", F.lit(0))
-        .groupBy("_all")
-        .applyInPandas(
-            lambda pdf: schedule(pdf.drop(columns=["_all"])),
-            "batch_id bigint, topic string, partition int, from_offset bigint, until_offset bigint",
-        )
-    )

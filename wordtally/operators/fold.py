@@ -15,10 +15,11 @@ import math
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtally.operators.joins import settled
+
 ROWS_PER_BUCKET = 1_000_000  # most rows one pandas fold call holds
 
 # fold(keys, new_values, old_state) -> new_state on aligned pandas Series;
@@ -55,7 +56,7 @@ def keyed_fold(
     spark = df.sparkSession
     if buckets is None:
         # Each pandas group is one bucket; size the bucket count from the measured rows.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = settled(df.select(order, key, value))
         floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 4
         n = max(floor, math.ceil(df.count() / ROWS_PER_BUCKET))
     else:
@@ -65,16 +66,18 @@ def keyed_fold(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values([key, order], kind="stable").reset_index(drop=True)
         step = pdf.groupby(key, sort=False).cumcount()
-        state = pd.Series(dtype=object)
+        place, keys_in_order = pd.factorize(pdf[key])
+        state = pd.Series([None] * len(keys_in_order), dtype=object)
         parts = []
         for s in range(int(step.max()) + 1 if len(pdf) else 0):
             rows = pdf[step == s]
             keys = rows[key]
-            old = state.reindex(keys.values)
+            at = place[(step == s).to_numpy()]
+            old = state.iloc[at].infer_objects()
             old.index = rows.index
             new = fold(keys, rows[value], old)
             new = pd.Series(new.values, index=rows.index)
-            state = pd.concat([state.drop(keys.values, errors="ignore"), pd.Series(new.values, index=keys.values)])
+            state.iloc[at] = new.to_numpy()
             parts.append(pd.DataFrame({order: rows[order].values, key: keys.values, "state": new.values}))
         if not parts:
             return pd.DataFrame({order: [], key: [], "state": []})

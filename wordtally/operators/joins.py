@@ -1,31 +1,20 @@
-"""Joining a big frame with a small derived one.
-
-Per-partition tables (one row per log partition, per group or per batch)
-are small next to the log, but they grow with it.  They are broadcast only
-after their row count has been measured; above the limit the join stays a
-shuffle join.
-"""
+"""Small derived tables that a big frame is joined with."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS_CONF = "wordtally.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+from wordtally.session import new_run_folder
 
 
-def sized_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Return ``small`` marked for broadcast if it has at most ``max_rows`` rows.
+def settled(table: DataFrame) -> DataFrame:
+    """Write a derived table to a new folder on shared storage and return it read back.
 
-    The frame is persisted first, so measuring it does not cost a second
-    evaluation; lost blocks are recomputed from lineage.
+    Per-partition tables (one row per log partition, group or batch) are small next to the log, but they
+    grow with it.  Once written, Spark knows their size in bytes: it broadcasts them below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above.  The folder is new for each call,
+    so a later query never meets old rows, and a lost executor takes nothing with it.
     """
-    if max_rows is None:
-        conf = small.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-        max_rows = int(conf) if conf else DEFAULT_BROADCAST_MAX_ROWS
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    path = new_run_folder(table.sparkSession, "derived")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

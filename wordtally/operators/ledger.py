@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.operators.adjacent import with_previous
-from wordtally.operators.joins import sized_broadcast
+from wordtally.operators.joins import settled
 from wordtally.operators.ranking import with_position
 
 LEDGER_COLUMNS = ["commit_id", "group_id", "run_seq", "batch_id", "committed_at", "entry"]
@@ -86,7 +86,7 @@ def load_offsets(parsed: DataFrame, group_id: str, partitions: DataFrame) -> Dat
 def consumer_lag(parsed: DataFrame, extents: DataFrame) -> DataFrame:
     """How far each group's stored position trails the end of each partition."""
     pos = latest_positions(valid_commits(parsed))
-    ext = sized_broadcast(extents.select("topic", "partition", "low_offset", "high_offset"))
+    ext = settled(extents.select("topic", "partition", "low_offset", "high_offset"))
     end = F.col("high_offset") + 1
     lag = end - F.greatest(F.col("next_offset"), F.col("low_offset"))
     return pos.join(ext, ["topic", "partition"], "inner").select(
@@ -147,7 +147,7 @@ def expired_positions(parsed: DataFrame, extents: DataFrame) -> DataFrame:
     status is 'missing' (no records), 'below' (p < low) or 'above' (p > end).
     """
     pos = latest_positions(valid_commits(parsed))
-    ext = sized_broadcast(extents.select("topic", "partition", "low_offset", "high_offset"))
+    ext = settled(extents.select("topic", "partition", "low_offset", "high_offset"))
     j = pos.join(ext, ["topic", "partition"], "left")
     end = F.col("high_offset") + 1
     status = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtally.operators.joins import sized_broadcast
+from wordtally.operators.joins import settled
 
 
 def subscription_topics(subscriptions: DataFrame, log_topics: DataFrame | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def subscription_topics(subscriptions: DataFrame, log_topics: DataFrame | None =
     )
     if log_topics is None:
         return out.withColumn("known", F.lit(None).cast("boolean"))
-    known = sized_broadcast(log_topics.select("topic").distinct().withColumn("known", F.lit(True)))
+    known = settled(log_topics.select("topic").distinct().withColumn("known", F.lit(True)))
     return out.join(known, "topic", "left").select(
         "group_id", "topic", "position", F.coalesce("known", F.lit(False)).alias("known"), "threads"
     )

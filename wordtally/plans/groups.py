@@ -11,11 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtally.operators import batching, ledger
 from wordtally.operators.subscriptions import group_topics, log_topic_names
 from wordtally.operators.subscriptions import subscription_topics as _subscription_topics
 from wordtally.plans import tables
+from wordtally.session import new_run_folder
+from wordtally.sinks.ledger_store import LedgerStore
 from wordtally.sources.messages import subscribe
 
 DEFAULT_CAP = batching.DEFAULT_CAP
@@ -124,35 +127,24 @@ def offset_ranges(
 
 
 def commit_offsets(
-    spark: SparkSession, tables_dir: str, group_id: str = DIRECT_GROUP, cap: int = DEFAULT_CAP
+    spark: SparkSession, tables_dir: str, group_id: str = DIRECT_GROUP, cap: int = DEFAULT_CAP, store: LedgerStore | None = None
 ) -> DataFrame:
-    """The ledger rows a new run of the group appends, one per batch and partition."""
-    read = group_read(spark, tables_dir, group_id, cap)
-    run_seq = ledger.next_run_seq(read.parsed_ledger, group_id)
-    return ledger.ledger_rows(read.ranges(), group_id, run_seq)
-
+    """Append what a new run of the group commits, one row per batch and partition, and return these rows.
 
-def shared_cap_batches(
-    spark: SparkSession,
-    tables_dir: str,
-    group_id: str = DIRECT_GROUP,
-    per_partition: int = DEFAULT_CAP,
-) -> DataFrame:
-    """Batches under one total cap per trigger, shared by backlog, and the records in each.
-
-    The total is ``per_partition`` times the partition count, the setting
-    that matches the per-partition cap on average.
+    They go to ``store``, by default a new one on top of the shared ledger.  Committing a batch again replaces
+    its own rows only.
     """
-    read = group_read(spark, tables_dir, group_id)
-    starts = read.starts
-    n_parts = starts.count()
-    sched = batching.shared_cap_schedule(starts, max(per_partition * n_parts, 1))
-    return batching.records_in_ranges(read.subscribed, sched).select(
-        "batch_id", "topic", "partition", "from_offset", "until_offset", "n_records"
+    commits = tables.commits(spark, tables_dir)
+    store = store or LedgerStore(spark, new_run_folder(spark, "ledger"), base=commits)
+    read = group_read(spark, tables_dir, group_id, cap, ledger_frame=store.read())
+    run_seq = ledger.next_run_seq(read.parsed_ledger, group_id)
+    store.commit(ledger.ledger_rows(read.ranges(), group_id, run_seq))
+    written = ledger.valid_commits(ledger.parse_offset_commits(store.own_commits()))
+    return written.where(F.col("run_seq") == run_seq).select(
+        "group_id", "run_seq", "batch_id", "topic", "partition", "next_offset"
     )
 
 
-
 def kafka_start_options(
     read: GroupRead, bootstrap_servers: str, cap: int | None = DEFAULT_CAP, threads: int | None = None
 ) -> dict[str, str]:

@@ -25,6 +25,24 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def with_skipped_folders(spark: SparkSession, path: str) -> list[str]:
+    """All that a path or pattern stands for, and the folders below that a recursive Spark reader skips by name."""
+    fs, p = _fs_path(spark, path)
+    found = list(fs.globStatus(p) or [])
+    if not found:
+        raise FileNotFoundError(path)
+    out = [s.getPath().toString() for s in found]
+    while found:
+        folder = found.pop()
+        for s in fs.listStatus(folder.getPath()) if folder.isDirectory() else []:
+            if s.isDirectory():
+                found.append(s)
+                name = s.getPath().getName()
+                if name.startswith(".") or name.startswith("_") and "=" not in name:
+                    out.append(s.getPath().toString())
+    return out
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (it left ``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -41,15 +41,17 @@ def kafka_options(
     max_offsets_per_trigger: int | None = None,
     group_id_prefix: str | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``.
 
     ``max_offsets_per_trigger`` is one total for all partitions, shared in
     proportion to their backlog.  Per partition it is a cap only on average.
+    A stream whose next records have expired fails, unless ``fail_on_data_loss`` is turned off.
     """
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics)}
     opts["startingOffsets"] = starting_offsets or "latest"
-    opts["failOnDataLoss"] = "false"
+    opts["failOnDataLoss"] = str(fail_on_data_loss).lower()
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if group_id_prefix:

@@ -39,16 +39,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise exc
 
 
-def one_task_if_single(df: DataFrame) -> DataFrame:
-    """Keep a single-partition batch in one partition, so its aggregation needs no shuffle.
-
-    A batch read from one small file has one partition; planning it as one
-    partition lets ``groupBy`` run without an exchange.  Wider batches are
-    returned unchanged.
-    """
-    return df.coalesce(1) if df.rdd.getNumPartitions() <= 1 else df
-
-
 class PersistedBatch:
     """Context manager that persists a batch so all outputs read it once."""
 
