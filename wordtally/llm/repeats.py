@@ -7,7 +7,7 @@ equal anchors at the same place.  Occurrences of an anchor, sorted with the text
 around them, form one stretch of the suffix order.  Anchors that occur once are dropped, and
 what is left is scanned in order: each window that the stretch has seen before, in
 an earlier text or further up in the same one, is a repeat.  Copies of whole texts are
-compressed away before, as one run that its first text stands for.
+left out of the scan, as their first text stands for them.
 """
 
 from __future__ import annotations
@@ -164,11 +164,11 @@ def with_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lengt
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     keyed = rows.where("id is not null")
     first = keyed.groupBy(F.md5("text").alias("md5")).agg(F.min("id").alias("id")).select("id")
-    distinct = keyed.join(first, "id", "left_semi")
 
-    found = distinct.mapInArrow(_anchor_rows(length), "code bigint, id bigint, at int")
+    found = keyed.mapInArrow(_anchor_rows(length), "code bigint, id bigint, at int")
     shared = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
     places = found.join(shared, "code").groupBy("id").agg(F.collect_list(F.struct("code", "at")).alias("found"))
+    places = places.join(first, "id", "left_semi")
     contexts = keyed.join(places, "id").select("id", "text", "found")
     contexts = contexts.mapInArrow(_context_rows(length), "code bigint, id bigint, start bigint, context binary")
     ranges = contexts.repartition("code").sortWithinPartitions("code", "id", "start")
