@@ -38,12 +38,12 @@ def run_codes(data: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:n]) * powers(_INVERSE, n))
 
 
-def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all windows of `length` bytes that lie within one text."""
+def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of all windows of `length` bytes that lie within one text: their hash, the first window, and how many follow each other."""
     codes = run_codes(texts.data, ANCHOR_BYTES)
     width = length - ANCHOR_BYTES + 1
     if len(codes) < width:
-        return np.zeros(0, np.int64), codes[:0]
+        return codes[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = codes >> np.uint64(32) << np.uint64(32) | np.arange(len(codes), dtype=np.uint64)
     span = 1
     while 2 * span <= width:
@@ -55,27 +55,29 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = texts.offsets[:-1], texts.offsets[1:] - length + 1
     np.add.at(within, starts[ends > starts], 1)
     np.add.at(within, ends[ends > starts], -1)
-    at = (least[np.cumsum(within)[: len(least)] > 0] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    at = at[np.append(True, np.diff(at) != 0)] if len(at) else at
-    return at, codes[at]
+    window = np.flatnonzero(np.cumsum(within)[: len(least)] > 0)
+    at = (least[window] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.flatnonzero(np.diff(at, prepend=-1))
+    return codes[at[new]], window[new], np.diff(new, append=len(at))
 
 
 def _anchor_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = Texts.of(batch.column("text"))
-            at, codes = anchors(texts, length)
-            row = np.searchsorted(texts.offsets, at, "right") - 1
+            codes, start, n = anchors(texts, length)
+            row = np.searchsorted(texts.offsets, start, "right") - 1
+            place = (start - texts.offsets[row]) * length + n  # both in one number, as there are very many
             yield pa.RecordBatch.from_arrays(
-                [pa.array(codes.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array((at - texts.offsets[row]).astype(np.int32))],
-                ["code", "id", "at"],
+                [pa.array(codes.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array(place)],
+                ["code", "id", "place"],
             )
 
     return run
 
 
 def _context_rows(length: int):
-    """The bytes around each anchor in which any window with it can lie."""
+    """The bytes of all windows that each anchor stands for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -83,10 +85,9 @@ def _context_rows(length: int):
             sizes = np.diff(found.offsets.to_numpy())
             row, flat = np.repeat(np.arange(len(sizes)), sizes), found.flatten()
             base = texts.offsets[row]
-            at = flat.field("at").to_numpy() + base
-            start = np.maximum(at - (length - ANCHOR_BYTES), base)
-            n = np.minimum(at + length, texts.offsets[row + 1]) - start
-            for i in range(0, len(at), 20_000):
+            start, n = np.divmod(flat.field("place").to_numpy(), length)
+            start, n = start + base, n + length - 1
+            for i in range(0, len(start), 20_000):
                 some = slice(i, i + 20_000)
                 ends = np.cumsum(n[some])
                 picked = np.arange(ends[-1]) + np.repeat(start[some] - ends + n[some], n[some])
@@ -165,9 +166,9 @@ def with_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lengt
     keyed = rows.where("id is not null")
     first = keyed.groupBy(F.md5("text").alias("md5")).agg(F.min("id").alias("id")).select("id")
 
-    found = keyed.mapInArrow(_anchor_rows(length), "code bigint, id bigint, at int")
+    found = keyed.mapInArrow(_anchor_rows(length), "code bigint, id bigint, place bigint")
     shared = found.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    places = found.join(shared, "code").groupBy("id").agg(F.collect_list(F.struct("code", "at")).alias("found"))
+    places = found.join(shared, "code").groupBy("id").agg(F.collect_list(F.struct("code", "place")).alias("found"))
     places = places.join(first, "id", "left_semi")
     contexts = keyed.join(places, "id").select("id", "text", "found")
     contexts = contexts.mapInArrow(_context_rows(length), "code bigint, id bigint, start bigint, context binary")
