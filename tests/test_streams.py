@@ -198,7 +198,7 @@ def test_record_action_runs_on_every_record_of_each_batch(spark, dirs):
         with open(os.path.join(seen, uuid.uuid4().hex), "w") as fh:
             fh.write("\n".join(lines))
 
-    job = jobs.ResumableWordCount(LedgerStore(spark, root + "/ledger"), root + "/out", "g", 1, starts, cap=2, record_action=action)
+    job = jobs.ResumableWordCount(LedgerStore(spark, root + "/ledger"), root + "/out", "g", 1, starts, record_action=action)
     stream = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
         .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(inp)
@@ -207,3 +207,34 @@ def test_record_action_runs_on_every_record_of_each_batch(spark, dirs):
     got = sorted(x for name in os.listdir(seen) for x in open(os.path.join(seen, name)).read().split("\n") if x)
     assert got == ["(t,a b)", "(t,c)", "(t,null)"]
     assert sorted(tuple(r) for r in job.store.committed_batches("g").collect()) == [(1, 0), (1, 1)]
+
+
+@pytest.mark.parametrize("stop", [0, 1, 2])
+def test_uneven_batches_are_committed_as_read_and_resumed(spark, dirs, stop):
+    """Batches of any size, one of them empty: after a stop, the ledger's positions read the rest exactly once."""
+    import datetime as dt
+
+    from wordtally.operators import ledger
+    from wordtally.sinks.ledger_store import LedgerStore
+
+    root, _ = dirs
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, append_time timestamp"
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Log records with a gap in their offsets, made up for the test.
+    log = [("t", p, o, None, f"p{p}o{o}".encode(), t0, t0) for p, offsets in enumerate([[3, 4, 5, 9, 70000], [0, 1]]) for o in offsets]
+    batches = [log[:2], [], [log[2], log[5]], log[3:5] + log[6:]]
+    store, starts = LedgerStore(spark, root + "/ledger"), [("t", 0, 3), ("t", 1, 0)]
+    for run, (first, last) in enumerate([(0, stop), (stop + 1, 3)], 1):
+        positions = {(t, p): o for t, p, o in starts}
+        for row in ledger.latest_positions(ledger.valid_commits(ledger.parse_offset_commits(store.read()))).collect():
+            positions[row.topic, row.partition] = row.next_offset
+        table = spark.createDataFrame([(*k, o) for k, o in positions.items()], "topic string, partition int, start_offset bigint")
+        job = jobs.ResumableWordCount(store, root + "/out", "g", run, table)
+        left = [r for b in batches[first:] for r in b]
+        assert sorted(r[:3] for r in log if r[2] >= positions[r[0], r[1]]) == sorted(r[:3] for r in left)
+        for b in range(first, last + 1):
+            job.process(spark.createDataFrame(batches[b], schema), b - first)
+    counted = job.committed("counts", "word string, cnt bigint, run_seq bigint, batch_id bigint")
+    assert sorted((r.word, r.cnt) for r in counted.collect()) == sorted((r[4].decode(), 1) for r in log)
+    with pytest.raises(ValueError, match="was read before"):
+        job.process(spark.createDataFrame(batches[0], schema), 9)
