@@ -6,9 +6,10 @@ partition at its lowest retained offset: batch_id = (offset - s) div C.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import decode_utf8
 from wordtally.operators import audit, batching, counts, sketches
 from wordtally.operators.fold import keyed_fold
 from wordtally.plans import tables
@@ -167,3 +168,29 @@ def approx_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, payload sizes in bytes and tokens, to size the per-batch cap."""
     return audit.payload_sizes(tables.messages(spark, tables_dir))
+
+
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k words of each day whose share of all tokens rose most clearly since the day before.
+
+    The score is the G statistic of the word's counts on the two days.  Days are UTC dates of the time a record
+    was stored; a day after one without tokens gives no rows.
+    """
+    log = tables.messages(spark, tables_dir).select(F.to_date("append_time").alias("day"), decode_utf8("value").alias("value"))
+    cnt = counts.count_words(counts.spread(log), by=["day"])
+    total = cnt.groupBy("day").agg(F.sum("cnt").alias("n"))
+    next_day = F.date_add("day", 1).alias("day")
+    before = cnt.select(next_day, "word", F.col("cnt").alias("previous_cnt"))
+    rows = (
+        cnt.join(total, "day").join(total.select(next_day, F.col("n").alias("m")), "day")
+        .join(before, ["day", "word"], "left").fillna(0, ["previous_cnt"])
+    )
+    a, b, n, m = map(F.col, ("cnt", "previous_cnt", "n", "m"))
+    share = (a + b) / (n + m)
+    score = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(b / (m * share))).otherwise(0.0))
+    w = Window.partitionBy("day").orderBy(F.desc(F.round("score", 6)), "word")
+    return (
+        rows.where(a * m > b * n).withColumn("score", score)
+        .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        .select("day", "rank", "word", "cnt", "previous_cnt", "score")
+    )
