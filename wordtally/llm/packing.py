@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from wordtally.llm.piece_encoder import encoder_for, read_vocabulary
+from wordtally.llm.piece_encoder import ENCODED_BYTES, encoder_for, read_vocabulary
 from wordtally.llm.text_batches import text_slices
 
 SEQUENCE_TOKENS = 4096
@@ -138,7 +138,7 @@ def pack(
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], schema.names)
 
         kind = None
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, ENCODED_BYTES):
             kind = batch.column(key).type
             for doc, ids in zip(batch.column(key).to_pylist(), encoder.encode(batch.column(text))):
                 packer.add(Piece(doc, 0, memoryview(ids + end), len(ids) // ID_BYTES + 1))

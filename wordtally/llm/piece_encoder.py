@@ -19,6 +19,8 @@ from wordtally.llm.text_batches import Texts
 
 _LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
 _WORD = re.compile(f" ?[{''.join(_LETTERS)}]+")
+#: Text encoded at once: the more, the fewer pieces are looked up again.
+ENCODED_BYTES = 2 << 20
 #: Pieces of one generation.  A worker remembers two: what was not met during the last one is forgotten.
 _GENERATION = 150_000
 #: Pieces handed to the tokenizer at once, which needs far more memory for each than the ids take.

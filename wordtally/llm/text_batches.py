@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
-SLICE_ROWS = 2_000
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,14 +74,14 @@ def letter_words() -> np.ndarray:
     return table
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches by rows so that each slice holds a few megabytes of text, or one long text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches by rows so that each slice holds at most `size` bytes of text, or one long text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         row = 0
         while row < batch.num_rows:
-            end = int(np.searchsorted(before, before[row] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(before, before[row] + size, "right")) - 1
             end = min(max(end, row + 1), row + SLICE_ROWS, batch.num_rows)
             yield batch.slice(row, end - row)
             row = end

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wordtally.llm.piece_encoder import encoder_for, read_vocabulary
+from wordtally.llm.piece_encoder import ENCODED_BYTES, encoder_for, read_vocabulary
 from wordtally.llm.text_batches import text_slices
 from wordtally.session import new_run_folder
 
@@ -120,7 +120,7 @@ def write_token_files(
         width = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         part, writer = task.partitionId(), None
         file = f"part-{part:06d}-{task.taskAttemptId()}.arrow"
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, ENCODED_BYTES):
             writer = writer or SequenceWriter(f"{folder}/{file}", width)
             sizes, first = [], []
             for ids in encoder.encode(batch.column(text)):
