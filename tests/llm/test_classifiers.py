@@ -58,6 +58,15 @@ def test_toxicity_is_found_in_held_out_documents(spark, tables):
     assert len(rows) > 100 and np.mean(right) > 0.9
 
 
+def test_words_of_few_toxic_texts_are_learned():
+    # Made-up texts: three toxic ones in a rare language share a word, and 60 words mark 240 others.
+    rare = [f"{prose(i, 20)} schnurpf" for i in range(3)]
+    common = [f"{prose(i, 20)} {chr(97 + i % 60 // 26)}{chr(97 + i % 60 % 26)}zzword" for i in range(240)]
+    texts = [*rare, *common, *[prose(i, 20) for i in range(1000, 2000)]]
+    stems = toxicity.telling_stems(texts, np.array([1.0] * 243 + [0.0] * 1000))
+    assert "schnurpf" in stems and len({s for s in stems if "zzword" in s}) == 60
+
+
 def test_without_labels_nothing_fails(spark, tables):
     table, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet").limit(0)
     assert quality_grades.with_grades(table, quality_grades.fit_grades(table, labels)).count() == table.count()
