@@ -8,6 +8,7 @@ written, with nothing else in between.
 
 from __future__ import annotations
 
+import itertools
 import re
 from dataclasses import dataclass
 
@@ -24,6 +25,19 @@ PHRASES = {
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
+#: What may stand between the name of a Creative Commons licence and the word "license": version and place.
+PLACES = (
+    "international,unported,generic,igo,argentina,australia,austria,azerbaijan,belgium,brazil,bulgaria,canada,chile,china mainland,"
+    "colombia,costa rica,croatia,czech republic,denmark,ecuador,egypt,estonia,finland,france,germany,greece,guatemala,hong kong,"
+    "hungary,india,ireland,israel,italy,japan,korea,south korea,luxembourg,macedonia,malaysia,malta,mexico,netherlands,new zealand,"
+    "norway,peru,philippines,poland,portugal,puerto rico,romania,serbia,singapore,slovenia,south africa,spain,sweden,switzerland,"
+    "taiwan,thailand,uganda,uk,england wales,england and wales,scotland,ukraine,united states,us,venezuela,vietnam"
+).split(",")
+VERSIONS = ["4 0", "3 0", "2 5", "2 1", "2 0", "1 0"]
+EDITION = " ".join(f"[{x}]" for x in ["version", "v", *VERSIONS, *PLACES])
+#: Conditions of Creative Commons licences, in all their spellings.
+NC, SA, ND = ["non commercial", "noncommercial"], ["share alike", "sharealike"], ["no derivatives", "noderivatives", "no derivs", "noderivs"]
+CONDITIONS = {"nc": [NC], "sa": [SA], "nd": [ND], "nc-sa": [NC, SA], "nc-nd": [NC, ND]}
 #: Usual statements of a licence, as (label, template).
 STATEMENTS = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {1,8} and associated documentation files"),
@@ -34,10 +48,13 @@ STATEMENTS = [
     ("gpl-3", "gnu general public license [as published by the free software foundation] [either] version 3"),
     ("lgpl", "gnu lesser general public license"),
     ("mpl-2", "mozilla public license [v] [version] 2"),
-    ("cc-by", "creative commons attribution {0,3} license"),
-    ("cc-by", "licensed under cc by [{1,1}] 4 0"),
-    ("cc-by-sa", "creative commons attribution share alike"),
-    ("cc-by-nc", "creative commons attribution non commercial"),
+    ("cc-by", f"creative commons attribution {EDITION} license"),
+    *[("cc-by", f"licensed under cc by {version}") for version in VERSIONS],
+    *[(f"cc-by-{c}", f"cc by {c.replace('-', ' ')}") for c in CONDITIONS],
+    *[
+        (f"cc-by-{c}", " ".join(["creative commons attribution", *spelled]))
+        for c, spellings in CONDITIONS.items() for spelled in itertools.product(*spellings)
+    ],
     ("cc0", "dedicated to the public domain"),
 ]
 #: Words that every template starts with; their hash finds the places to try.
@@ -162,10 +179,12 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m.label))), ",")
 
     phrases = F.filter("licenses.matches", lambda m: m.phrase)
+    longer = lambda m: F.exists("licenses.matches", lambda o: (o.first_word == m.first_word) & (o.n_words > m.n_words))
+    named = F.filter("licenses.matches", lambda m: m.phrase | ~longer(m))  # of statements from one word on, the longest
     places = F.transform(phrases, lambda m: m.first_word)
     fixed = F.coalesce(F.array_max(F.transform("licenses.matches", lambda m: m.fixed_words)), F.lit(0))
     return with_licenses(docs).select(
         "doc_id", "licenses.n_words", F.size(phrases).cast("bigint").alias("n_base"),
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
-        joined(phrases).alias("base_labels"), joined(F.col("licenses.matches")).alias("labels"), (fixed / (fixed + 2)).alias("score"),
+        joined(phrases).alias("base_labels"), joined(named).alias("labels"), (fixed / (fixed + 2)).alias("score"),
     )
