@@ -20,14 +20,13 @@ TEXTS = [*ODD, "it's <|endoftext|> (odd),  spacing \t\n here.", *[prose(i, 30 *
 
 def encoded(name: str, end: int) -> list[np.ndarray]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [np.array([*e.ids, end], "<u4") for e in tokenizer.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", [packing.VOCABULARY, token_files.VOCABULARY])
 def test_encoding_by_pieces_changes_no_token(name):
     r = random.Random(3)
-    signs = ["a", "b", "é", "É", " ", " ", "  ", "\n", "\t", " ", " ", "　", "\u0085", ".", ",", "'s", "!", "12", "漢", "́", "Σ", "İ", "\r\n"]
+    signs = ["a", "b", "é", "É", " ", " ", "  ", "\n", "\t", " ", " ", "　", "\u0085", ".", ",", "'s", "!", "12", "<|endoftext|>", "漢", "́", "Σ", "İ", "\r\n"]
     texts = ["".join(r.choice(signs) for _ in range(r.randint(0, 30))) for _ in range(5000)]
     encoder = PieceEncoder(read_vocabulary(name))
     expected = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

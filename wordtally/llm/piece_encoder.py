@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wordtally.llm.text_batches import Texts
+from wordtally.llm.text_batches import Texts, kept_by_worker
 
 _LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
 _WORD = re.compile(f" ?[{''.join(_LETTERS)}]+")
@@ -61,15 +61,15 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without special tokens.
+    """Encodes texts as little-endian unsigned 32-bit ids, without adding special tokens.
 
     It fits vocabularies that split text before white space and between letters and punctuation, as the
-    byte-level and the word-end BPE files do.  Strings that look like special tokens are ordinary text.
+    byte-level and the word-end BPE files do.  A special token spelled out in a
+    text gives its own id, as when the tokenizer encodes the whole text.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.symbols = str.maketrans({c: self._symbols(c) for c in _LETTERS} | {" ": self._symbols(" a")[:-1]})
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -118,13 +118,7 @@ class PieceEncoder:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.symbols))]).tobytes()
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def encoder_for(vocabulary: str) -> PieceEncoder:
-    """This worker's encoder for a vocabulary; it keeps what it has learned from one task to the next."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        _encoders[key] = PieceEncoder(vocabulary)
-    return _encoders[key]
+    """This worker's encoder for a vocabulary; it keeps what it has learned while its tasks encode with it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+    return kept_by_worker(("encoder", hash(vocabulary)), lambda: PieceEncoder(vocabulary))

@@ -87,6 +87,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
             row = end
 
 
+_kept: dict[object, object] = {}
+
+
+def kept_by_worker(key: object, make: Callable[[], object]):
+    """What make() gave for this key, kept by the worker process until one of its tasks needs something else."""
+    if key not in _kept:
+        release_memory()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release_memory() -> None:
+    """Drop what earlier tasks of this worker kept, and hand unused memory back."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def with_text_column(
     docs: DataFrame, text: str, into: str, kind: str, compute: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
@@ -98,6 +115,7 @@ def with_text_column(
     names = [*docs.columns, into]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in text_slices(batches, text):
             yield pa.RecordBatch.from_arrays([*batch.columns, compute(batch.column(text))], names)
 
