@@ -1,0 +1,49 @@
+"""Word totals and read positions, saved together after every batch.
+
+One batch is one Parquet write that holds the totals of its words and the positions after it, so a stop at any
+moment leaves both or neither.  Totals and positions only grow: what counts is the highest value since
+the last full save.  Every ``FULL_EVERY`` batches all totals are written, and the others write only what changed.
+A batch that runs again starts from the save before its own and replaces its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordtally.sinks.fs import child_dirs, has_success_marker
+
+SCHEMA = "word string, cnt bigint, topic string, partition int, next_offset bigint"
+FULL_EVERY = 20
+
+
+class RunningState:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _saves(self, before: tuple[int, int] | None) -> list[str]:
+        """Complete saves that make up the state before a (run, batch), newest first."""
+        found = []
+        for name in reversed(child_dirs(self.spark, self.path)):
+            run, batch, kind = name.split("-")
+            if (before is None or (int(run), int(batch)) < before) and has_success_marker(self.spark, f"{self.path}/{name}"):
+                found.append(f"{self.path}/{name}")
+                if kind == "full":
+                    break
+        return found
+
+    def read(self, before: tuple[int, int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Totals (word, cnt) and positions (topic, partition, next_offset) as last saved, or as they were before a batch."""
+        saves = self._saves(before)
+        rows = self.spark.read.schema(SCHEMA).parquet(*saves) if saves else self.spark.createDataFrame([], SCHEMA)
+        totals = rows.where("word is not null").groupBy("word").agg(F.max("cnt").alias("cnt"))
+        return totals, rows.where("word is null").groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+    def save(self, run_seq: int, batch_id: int, totals: DataFrame, positions: DataFrame) -> None:
+        """Save the new totals of the words that changed, and the positions of all partitions."""
+        full = batch_id % FULL_EVERY == 0
+        if full:
+            known = self.read((run_seq, batch_id))[0]
+            totals = known.union(totals.select("word", "cnt")).groupBy("word").agg(F.max("cnt").alias("cnt"))
+        rows = totals.unionByName(positions, allowMissingColumns=True).select("word", "cnt", "topic", "partition", "next_offset")
+        rows.write.mode("overwrite").parquet(f"{self.path}/{run_seq:06d}-{batch_id:012d}-{'full' if full else 'part'}")
