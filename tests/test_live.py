@@ -10,10 +10,9 @@ import pytest
 
 from tests.text_rules import py_tokens
 from wordtally.operators.live_batches import live_ranges, with_batch_time
-from wordtally.plans.live import LiveRunningWordCount
+from wordtally.plans.live import LiveRunningWordCount, running_state
 from wordtally.session import new_run_folder
 from wordtally.sinks.ledger_store import LedgerStore
-from wordtally.sinks.running_state import RunningState
 from wordtally.streaming.micro_batch import run_to_end
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -74,7 +73,7 @@ def test_totals_and_positions_agree_after_a_stop(spark, step, new_checkpoint):
     rows = sorted(log(5, 40), key=lambda r: r[2])  # a log hands over each partition in order of offset
     parts = [rows[:30], rows[30:60], rows[60:]]
     root, starts = new_run_folder(spark, "live"), spark.createDataFrame([("t", 0, 0), ("t", 1, 0)], STARTS)
-    store, state = LedgerStore(spark, root + "/ledger"), RunningState(spark, root + "/state")
+    store, state = LedgerStore(spark, root + "/ledger"), running_state(spark, root + "/state")
     stream = lambda: spark.readStream.schema(RECORDS).option("maxFilesPerTrigger", 1).parquet(root + "/log")
 
     def stop(at, batch_id):
@@ -86,15 +85,15 @@ def test_totals_and_positions_agree_after_a_stop(spark, step, new_checkpoint):
     job = LiveRunningWordCount(store, state, root + "/out", "g", 1, starts, after=stop)
     with pytest.raises(Exception, match=f"after {step}"):
         run_to_end(job.start(stream(), root + "/checkpoint-1"))
-    totals, positions = state.read()
-    ends = {r.partition: r.next_offset for r in positions.collect()}
+    totals = lambda: {r.word: r.cnt for r in state.read().collect() if r.word is not None}
+    ends = {r.partition: r.next_offset for r in state.read().collect() if r.word is None}
     count = lambda some: collections.Counter(w for r in some if r[4] is not None for w in py_tokens(r[4].decode()))
-    assert dict(map(tuple, totals.collect())) == count(r for r in rows if r[2] < ends[r[1]])
+    assert totals() == count(r for r in rows if r[2] < ends[r[1]])
 
     spark.createDataFrame(parts[2], RECORDS).coalesce(1).write.mode("append").parquet(root + "/log")
     run = 2 if new_checkpoint else 1
     job = LiveRunningWordCount(store, state, root + "/out", "g", run, starts)
     run_to_end(job.start(stream(), f"{root}/checkpoint-{run}"))
-    assert dict(map(tuple, state.read()[0].collect())) == count(rows)
+    assert totals() == count(rows)
     last = {r.word: r.cnt for r in job.totals().groupBy("word").agg({"cnt": "max"}).toDF("word", "cnt").collect()}
     assert last == count(rows)

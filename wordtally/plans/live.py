@@ -21,7 +21,7 @@ from wordtally.operators.live_batches import INTERVAL_S, live_ranges, with_batch
 from wordtally.plans import groups
 from wordtally.sinks.batches import read_batches, write_batch
 from wordtally.sinks.ledger_store import LedgerStore
-from wordtally.sinks.running_state import RunningState
+from wordtally.sinks.saved_state import SavedState
 from wordtally.streaming.micro_batch import PersistedBatch, start_foreach_batch
 
 RANGES = (
@@ -49,6 +49,12 @@ def with_sizes(ranges: DataFrame, timed: DataFrame) -> DataFrame:
     return ranges.join(sizes, ["batch_time", *PARTITION_KEY], "left").fillna(0, ["n_records", "n_tokens"])
 
 
+def running_state(spark: SparkSession, path: str) -> SavedState:
+    """Word totals and read positions of a running word count; both only grow, so the highest value counts."""
+    highest = lambda rows: rows.groupBy("word", *PARTITION_KEY).agg(F.max("cnt").alias("cnt"), F.max("next_offset").alias("next_offset"))
+    return SavedState(spark, path, "word string, topic string, partition int, cnt bigint, next_offset bigint", highest)
+
+
 class LiveRunningWordCount:
     """Running word totals of a group, in step with its read positions after a stop at any moment.
 
@@ -61,7 +67,7 @@ class LiveRunningWordCount:
     """
 
     def __init__(
-        self, store: LedgerStore, state: RunningState, output_dir: str, group_id: str, run_seq: int, starts: DataFrame,
+        self, store: LedgerStore, state: SavedState, output_dir: str, group_id: str, run_seq: int, starts: DataFrame,
         cap: int = DEFAULT_CAP, interval_s: int = INTERVAL_S, preview: int = 10, after: Callable[[str, int], None] = lambda step, batch_id: None,
     ):
         self.store, self.state, self.output_dir = store, state, output_dir.rstrip("/")
@@ -70,7 +76,8 @@ class LiveRunningWordCount:
 
     def process(self, df: DataFrame, batch_id: int) -> None:
         run, known = self.run_seq, self.state.read((self.run_seq, batch_id))
-        totals, saved = known[0], known[1].withColumnRenamed("next_offset", "saved")
+        totals = known.where("word is not null").select("word", F.col("cnt").alias("before"))
+        saved = known.where("word is null").select(*PARTITION_KEY, F.col("next_offset").alias("saved"))
         at = F.coalesce("saved", "start_offset").alias("start_offset")
         positions = settled(self.starts.join(saved, PARTITION_KEY, "full").select(*PARTITION_KEY, at))
         with PersistedBatch(df.select(*PARTITION_KEY, "offset", "append_time", decode_utf8("value").alias("value"))) as records:
@@ -80,13 +87,13 @@ class LiveRunningWordCount:
             so_far = Window.partitionBy("word").orderBy("batch_time")
             fresh = counts.count_words(timed, by=["batch_time"]).withColumn("cnt", F.sum("cnt").over(so_far))
             before = F.coalesce(F.col("before"), F.lit(0))
-            fresh = fresh.join(totals.withColumnRenamed("cnt", "before"), "word", "left").select("batch_time", "word", (F.col("cnt") + before).alias("cnt"))
+            fresh = fresh.join(totals, "word", "left").select("batch_time", "word", (F.col("cnt") + before).alias("cnt"))
             write_batch(fresh, f"{self.output_dir}/totals", batch_id, run)
         self.after("outputs", batch_id)
         changed = self.totals(f"run_seq = {run} and batch_id = {batch_id}").groupBy("word").agg(F.max("cnt").alias("cnt"))
         ends = ranges.groupBy(*PARTITION_KEY).agg(F.max("until_offset").alias("until_offset"))
         ends = settled(positions.join(ends, PARTITION_KEY, "left").select(*PARTITION_KEY, F.coalesce("until_offset", "start_offset").alias("until_offset")))
-        self.state.save(run, batch_id, changed, ends.withColumnRenamed("until_offset", "next_offset"))
+        self.state.save(run, batch_id, changed.unionByName(ends.withColumnRenamed("until_offset", "next_offset"), allowMissingColumns=True))
         self.after("state", batch_id)
         rows = ledger.ledger_rows(ends.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.group_id, run)
         self.store.commit(rows, dt.datetime.now(dt.timezone.utc))
@@ -98,7 +105,7 @@ class LiveRunningWordCount:
         ranges = self.ranges(f"run_seq = {self.run_seq} and batch_id = {batch_id}")
         for r in ranges.groupBy(*PARTITION_KEY).agg(F.min("from_offset").alias("a"), F.max("until_offset").alias("b"), F.sum("n_records").alias("n")).collect():
             print(f"{self.group_id} batch {batch_id}: {r.topic} {r.partition} [{r.a}, {r.b}), {r.n} records")
-        for r in self.state.read()[0].orderBy(F.desc("cnt"), "word").limit(self.preview).collect():
+        for r in self.state.read().where("word is not null").orderBy(F.desc("cnt"), "word").limit(self.preview).collect():
             print(f"({r.word},{r.cnt})")
 
     def start(self, records: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
