@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from wordtally.llm.piece_encoder import ENCODED_BYTES, encoder_for, read_vocabulary
-from wordtally.llm.text_batches import text_slices
+from wordtally.llm.text_batches import hand_over_few_rows, text_slices
 
 SEQUENCE_TOKENS = 4096
 VOCABULARY = "word_bpe_49k.json"
@@ -114,6 +114,7 @@ def pack(
     Every document ends with END_OF_DOCUMENT, so an empty or null text still gives one id.  Repeated rows
     are packed as often as they occur.  A sequence shorter than `capacity` is to be padded by its reader.
     """
+    hand_over_few_rows(docs)
     content = vocabulary or read_vocabulary(VOCABULARY)
     end = END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
     rows = docs.select(key, text)

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1_000
+#: Spark and Python both hold a whole record batch in memory, and by default one has ten times as many rows.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,6 +76,11 @@ def letter_words() -> np.ndarray:
     return table
 
 
+def hand_over_few_rows(docs: DataFrame) -> None:
+    """Let the session hand texts to Python in record batches of SLICE_ROWS rows."""
+    docs.sparkSession.conf.set(BATCH_ROWS, str(SLICE_ROWS))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches by rows so that each slice holds at most `size` bytes of text, or one long text."""
     for batch in batches:
@@ -111,6 +118,7 @@ def with_text_column(
 
     All rows and other columns pass through unchanged; an older column called `into` is replaced.
     """
+    hand_over_few_rows(docs)
     docs = docs.drop(into)
     names = [*docs.columns, into]
 
