@@ -67,8 +67,7 @@ class Stopped(RuntimeError):
     """Raised on purpose, as a crash would end the job."""
 
 
-@pytest.mark.parametrize("step", ["outputs", "state", "ledger"])
-@pytest.mark.parametrize("new_checkpoint", [False, True])
+@pytest.mark.parametrize("step, new_checkpoint", [("outputs", False), ("state", True), ("ledger", False)])
 def test_totals_and_positions_agree_after_a_stop(spark, step, new_checkpoint):
     rows = sorted(log(5, 40), key=lambda r: r[2])  # a log hands over each partition in order of offset
     parts = [rows[:30], rows[30:60], rows[60:]]

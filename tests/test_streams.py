@@ -238,3 +238,32 @@ def test_uneven_batches_are_committed_as_read_and_resumed(spark, dirs, stop):
     assert sorted((r.word, r.cnt) for r in counted.collect()) == sorted((r[4].decode(), 1) for r in log)
     with pytest.raises(ValueError, match="was read before"):
         job.process(spark.createDataFrame(batches[0], schema), 9)
+
+
+@pytest.mark.parametrize("crashed", [0, 1])
+def test_a_batch_handed_over_again_after_its_commit_counts_once(spark, crashed):
+    """A crash between the ledger's commit and Spark's own makes the source repeat the batch on the next start."""
+    from wordtally.operators.batching import lowest_offsets
+    from wordtally.session import new_run_folder
+    from wordtally.sinks.ledger_store import LedgerStore
+
+    root = new_run_folder(spark, "crashed")
+    schema = "topic string, partition int, offset bigint, value binary"
+    batches = [spark.createDataFrame([("t", 0, 10 * b + i, b"a b") for i in range(3)], schema) for b in range(3)]
+    store = LedgerStore(spark, root + "/ledger")
+
+    def job():  # as a restart builds it, from the ledger's latest positions
+        ends = {e.split(",")[1]: int(e.split(",")[2]) for (e,) in store.own_commits().orderBy("batch_id").select("entry").collect()}
+        starts = lowest_offsets(batches[0]).withColumn("start_offset", F.lit(ends.get("0", 0)).cast("bigint"))
+        return jobs.ResumableWordCount(store, root + "/out", "g", 1, starts)
+
+    before = job()
+    for b in range(crashed + 1):
+        before.process(batches[b], b)
+    after = job()
+    for b in range(crashed, 3):
+        after.process(batches[b], b)
+    counts = after.committed("counts", "word string, cnt bigint, run_seq bigint, batch_id bigint")
+    assert {(r.batch_id, r.word, r.cnt) for r in counts.collect()} == {(b, w, 3) for b in range(3) for w in "ab"}
+    ranges = after.committed("ranges", "topic string, partition int, from_offset bigint, until_offset bigint, run_seq bigint, batch_id bigint")
+    assert sorted((r.from_offset, r.until_offset) for r in ranges.collect()) == [(0, 3), (3, 13), (13, 23)]
