@@ -24,7 +24,7 @@ ENCODED_BYTES = 2 << 20
 #: Pieces of one generation.  A worker remembers two: what was not met during the last one is forgotten.
 _GENERATION = 150_000
 #: Pieces handed to the tokenizer at once, which needs far more memory for each than the ids take.
-_AT_ONCE = 10_000
+_AT_ONCE = 2_500
 
 
 def _table(*values: int) -> np.ndarray:
