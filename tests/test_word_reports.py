@@ -39,3 +39,13 @@ def test_word_index_lists_every_line_and_finds_a_word(spark, tmp_path):
     rows = {(r.word, r.file_id): (r.cnt, r.lines) for r in spark.read.parquet(f"{tmp_path}/index").collect()}
     assert rows == {(w, f): v for f in (1, 2) for w, v in {"x": (3, [1, 4]), "y": (2, [1, 3]), "": (1, [2])}.items()}
     assert sorted(r.path for r in files.look_up(spark, f"{tmp_path}/index", "y").collect()) == ["/in/a.txt", "/in/b.txt"]
+
+
+def test_shares_of_huge_counts_are_compared_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from wordtally.plans.messages import share_rose
+
+    big = 10**18
+    rows = spark.createDataFrame([(10**9, 10**11, 1, big), (big, big + 1, big, big), (3, big, 3, big)], "a bigint, n bigint, b bigint, m bigint")
+    assert [r[0] for r in rows.select(share_rose(*map(F.col, "anbm"))).collect()] == [True, False, False]

@@ -6,7 +6,7 @@ partition at its lowest retained offset: batch_id = (offset - s) div C.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import decode_utf8
@@ -170,6 +170,12 @@ def payload_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.payload_sizes(tables.messages(spark, tables_dir))
 
 
+def share_rose(cnt: Column, total: Column, previous: Column, previous_total: Column) -> Column:
+    """cnt / total > previous / previous_total, exactly, for any BIGINT counts."""
+    wide = lambda c: c.cast("decimal(19,0)")
+    return wide(cnt) * wide(previous_total) > wide(previous) * wide(total)
+
+
 def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k words of each day whose share of all tokens rose most clearly since the day before.
 
@@ -190,7 +196,7 @@ def trending_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
     score = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(b / (m * share))).otherwise(0.0))
     w = Window.partitionBy("day").orderBy(F.desc(F.round("score", 6)), "word")
     return (
-        rows.where(a * m > b * n).withColumn("score", score)
+        rows.where(share_rose(a, n, b, m)).withColumn("score", score)
         .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         .select("day", "rank", "word", "cnt", "previous_cnt", "score")
     )
