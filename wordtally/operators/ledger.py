@@ -8,7 +8,7 @@ committed_at, then commit_id), not by offset size, so a rewind wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.operators.adjacent import with_previous
@@ -97,6 +97,33 @@ def consumer_lag(parsed: DataFrame, extents: DataFrame) -> DataFrame:
     )
 
 
+def lag_over_time(parsed: DataFrame, log: DataFrame) -> DataFrame:
+    """How far the group trailed its partition's end right after each commit, by what had been stored until then.
+
+    The log is cut into hours: the highest offset of all hours before comes from one row per hour, and only
+    the commit's own hour is searched record by record.
+    """
+    place = ["topic", "partition", "hour"]
+    commits = valid_commits(parsed).dropDuplicates(["commit_id"]).withColumn("hour", F.date_trunc("hour", "committed_at"))
+    records = log.select("topic", "partition", "offset", "append_time", F.date_trunc("hour", "append_time").alias("hour"))
+    hours = records.groupBy(*place).agg(F.max("offset").alias("high"), F.min("offset").alias("low"))
+    asked = commits.select(*place, F.lit(None).cast("bigint").alias("high"), F.lit(None).cast("bigint").alias("low"))
+    by_hour = Window.partitionBy("topic", "partition").orderBy("hour")
+    hours = hours.unionByName(asked).groupBy(*place).agg(F.max("high").alias("high"), F.min("low").alias("low")).select(
+        *place, F.max("high").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min("low").over(Window.partitionBy("topic", "partition")).alias("low_offset"),
+    )
+    within = Window.partitionBy(*place).orderBy("at", F.col("commit_id").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = records.select(*place, "offset", F.col("append_time").alias("at"))
+    both = rows.unionByName(commits.withColumn("at", F.col("committed_at")), allowMissingColumns=True)
+    both = both.withColumn("high", F.max("offset").over(within)).where("commit_id is not null")
+    end = F.coalesce(F.greatest("before", "high") + 1, F.col("low_offset"))
+    return both.join(settled(hours), place).where("low_offset is not null").select(
+        "commit_id", "group_id", "topic", "partition", "run_seq", "batch_id", "committed_at", "next_offset", end.alias("end_offset"),
+        F.greatest(end - F.greatest("next_offset", "low_offset"), F.lit(0)).cast("bigint").alias("lag"),
+    )
+
+
 def _with_previous_commit(valid: DataFrame, keep_first: bool = False) -> DataFrame:
     """Valid commits with ``prev_next_offset`` from the commit before them in their partition.
 

@@ -45,6 +45,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.consumer_lag(_parsed(spark, tables_dir), extents)
 
 
+def topic_lag_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each group trailed the end of each partition after every commit."""
+    return ledger.lag_over_time(_parsed(spark, tables_dir), tables.messages(spark, tables_dir))
+
+
 def offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a position backwards."""
     return ledger.offset_rewinds(_parsed(spark, tables_dir))
