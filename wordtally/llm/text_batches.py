@@ -179,11 +179,21 @@ class Spans:
 
     @cached_property
     def codes(self) -> np.ndarray:
-        """A 64-bit hash of each range's bytes, after folding case if asked."""
+        """A 64-bit hash of each range's bytes, after folding case if asked.
+
+        Every block of eight bytes is scrambled, then again with its place in the range, and the results are added up.
+        The last block holds the bytes that are left (up to seven) and their number.
+        """
         data = self.texts.data if self.fold is None else self.fold[self.texts.data]
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * powers(_INVERSE, len(data) + 1)[self.starts])
+        data = np.append(data, np.zeros(8, np.uint8))
+        eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        whole, left = np.divmod(self.ends - self.starts, 8)
+        after = np.cumsum(whole + 1)
+        first, last, left = after - whole - 1, after - 1, left.astype(np.uint64)
+        place = np.arange(len(self.starts) + whole.sum()) - np.repeat(first, whole + 1)
+        blocks = eight[np.repeat(self.starts, whole + 1) + 8 * place]
+        blocks[last] = blocks[last] & ((np.uint64(1) << left * np.uint64(8)) - np.uint64(1)) | left << np.uint64(56)
+        return np.add.reduceat(mix(mix(blocks + np.uint64(1)) + place.astype(np.uint64)), first)
 
 
 def words(texts: Texts, is_word: np.ndarray, fold: np.ndarray | None = None) -> Spans:
