@@ -8,6 +8,7 @@ text is never cut: it forms a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -106,9 +107,11 @@ def kept_by_worker(key: object, make: Callable[[], object]):
 
 
 def release_memory() -> None:
-    """Drop what earlier tasks of this worker kept, and hand unused memory back."""
+    """Drop what earlier tasks of this worker kept, and hand unused memory back to the system."""
     _kept.clear()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
 
 
 def with_text_column(
@@ -126,6 +129,7 @@ def with_text_column(
         release_memory()
         for batch in text_slices(batches, text):
             yield pa.RecordBatch.from_arrays([*batch.columns, compute(batch.column(text))], names)
+        release_memory()  # the worker may idle for long, next to joins that need the memory
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *docs.select(F.lit(None).cast(kind).alias(into)).schema]))
 
