@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import decode_utf8, token_count
 from wordtally.operators.adjacent import with_previous
 from wordtally.operators.joins import settled
 from wordtally.operators.ranking import with_position
+from wordtally.operators.running import running_totals
 
 LEDGER_COLUMNS = ["commit_id", "group_id", "run_seq", "batch_id", "committed_at", "entry"]
 # A valid entry: non-empty topic without ',' or ' ', then ASCII-digit partition and offset.
@@ -205,6 +207,37 @@ def committed_ranges(parsed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_reads(ranges: DataFrame, log: DataFrame) -> DataFrame:
+    """Per group and partition: records read at all and more than once, the most reads of one, and the extra tokens.
+
+    ``ranges`` has a row per commit with ``from_offset`` and ``until_offset``; null and empty ranges read nothing.
+    Their ends cut a partition into stretches whose records were all read equally often.  What a stretch holds
+    is the difference of two running totals, so no record is joined with the ranges that cover it.
+    """
+    place = ["topic", "partition"]
+    read = ranges.where("from_offset < until_offset")
+    ends = read.select(*POSITION_KEY, F.col("from_offset").alias("at"), F.lit(1).alias("times")).unionByName(
+        read.select(*POSITION_KEY, F.col("until_offset").alias("at"), F.lit(-1).alias("times"))
+    )
+    ends = ends.groupBy(*POSITION_KEY, "at").agg(F.sum("times").alias("times"))
+    # A record lies below every end that is higher than its offset.
+    records = log.select(
+        *place, (F.col("offset") + 1).alias("at"), F.lit(1).alias("n"), token_count(decode_utf8("value")).alias("n_tokens")
+    )
+    asked = ends.select(*place, "at").distinct().select("*", F.lit(0).alias("n"), F.lit(0).alias("n_tokens"), F.lit(True).alias("end"))
+    below = records.unionByName(asked, allowMissingColumns=True)
+    below = running_totals(below, place, "at", ["n", "n_tokens"], F.col("end").isNotNull())
+    cuts = settled(running_totals(ends, POSITION_KEY, "at", ["times"]).join(below, [*place, "at"]))
+    stretches = with_previous(cuts, POSITION_KEY, "at", ["times", "n", "n_tokens"])
+    times, n = F.col("prev_times"), F.col("n") - F.col("prev_n")
+    return stretches.where((times > 0) & (n > 0)).groupBy(*POSITION_KEY).agg(
+        F.sum(n).alias("n_read"),
+        F.sum(F.when(times > 1, n).otherwise(0)).alias("n_repeated"),
+        F.max(times).alias("max_times"),
+        F.sum((times - 1) * (F.col("n_tokens") - F.col("prev_n_tokens"))).alias("n_extra_tokens"),
+    )
+
+
 def group_progress(parsed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per group: runs, last run and batch, last commit time and ledger hygiene."""
     stats = parsed.groupBy("group_id").agg(

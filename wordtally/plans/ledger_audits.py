@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import batching, ledger
+from wordtally.operators.joins import settled
 from wordtally.plans import tables
 from wordtally.session import checkpoint_root, new_run_folder
 from wordtally.sinks.positions import PositionsTable
@@ -87,6 +88,12 @@ def committed_batch_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records each group consumed more than once after rewinds, and the tokens that added to its counts."""
+    ranges = settled(ledger.committed_ranges(_parsed(spark, tables_dir)))
+    return ledger.repeated_reads(ranges, tables.messages(spark, tables_dir))
+
+
 def group_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: runs, last batch, last commit and ledger hygiene."""
     return ledger.group_progress(_parsed(spark, tables_dir), tables.subscriptions(spark, tables_dir))
