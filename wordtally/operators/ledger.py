@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import decode_utf8, token_count
-from wordtally.operators.adjacent import with_previous
+from wordtally.operators.adjacent import DEFAULT_BUCKET, with_previous
 from wordtally.operators.joins import settled
 from wordtally.operators.ranking import with_position
 from wordtally.operators.running import running_totals
@@ -238,6 +238,50 @@ def repeated_reads(ranges: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def read_times(commits: DataFrame, log: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """When each group had read each record: the earliest commit of a position above its offset, null if there is none.
+
+    Columns: group_id, topic, partition, append_time, read_at; a row for every record in the partitions that a group
+    has committed.  Offsets are cut into slices of ``bucket``.  Within one, the earliest commit so far is taken from the top
+    down; commits in higher slices add one time for each slice, so no task holds a whole partition.
+    """
+    place = ["topic", "partition"]
+    marks = commits.select(*POSITION_KEY, (F.col("next_offset") - 1).alias("offset"), F.col("committed_at").alias("at"))
+    groups = settled(commits.select(*POSITION_KEY).distinct())
+    records = log.select(*place, "offset", "append_time").join(groups, place)
+    rows = records.unionByName(marks, allowMissingColumns=True).withColumn("_slice", F.expr(f"offset div {int(bucket)}"))
+    higher = Window.partitionBy(*POSITION_KEY).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy(*POSITION_KEY, "_slice").agg(F.min("at").alias("at"))
+    above = slices.select(*POSITION_KEY, "_slice", F.min("at").over(higher).alias("above"))
+    down = Window.partitionBy(*POSITION_KEY, "_slice").orderBy(F.desc("offset"))  # rows with equal offset count together
+    timed = rows.withColumn("within", F.min("at").over(down)).where("at is null")
+    return timed.join(above, [*POSITION_KEY, "_slice"]).select(*POSITION_KEY, "append_time", F.least("within", "above").alias("read_at"))
+
+
+def consumption_delay(parsed: DataFrame, log: DataFrame) -> DataFrame:
+    """Per group, topic and day of storage: records, unread ones, and how many seconds the others waited to be read.
+
+    The median and the 95th percentile are exact: waits are counted by length, and running totals find the shortest one
+    that enough records do not exceed.
+    """
+    keys = ["group_id", "topic", "day"]
+    wait = F.unix_micros("read_at") - F.unix_micros("append_time")
+    wait = F.when(wait < 0, 0).otherwise(wait)  # null where the record is unread
+    waits = read_times(valid_commits(parsed), log).select("group_id", "topic", F.to_date("append_time").alias("day"), wait.alias("wait"))
+    by_length = settled(waits.groupBy(*keys, "wait").agg(F.count("*").alias("n")))
+    totals = by_length.groupBy(*keys).agg(
+        F.sum("n").alias("n_records"), F.sum(F.when(F.col("wait").isNull(), F.col("n")).otherwise(0)).alias("n_unread"), F.max("wait").alias("longest"),
+    )
+    so_far = running_totals(by_length.where("wait is not null"), keys, "wait", ["n"], bucket=60_000_000)
+    read = F.col("n_records") - F.col("n_unread")
+    reached = lambda percent: F.min(F.when(100 * F.col("n") >= percent * read, F.col("wait")))
+    found = so_far.join(totals, keys).groupBy(*keys).agg(reached(50).alias("median"), reached(95).alias("p95"))
+    seconds = lambda name, into: (F.col(name) / 1_000_000).alias(into)
+    return totals.join(found, keys, "left").select(
+        *keys, "n_records", "n_unread", seconds("median", "median_s"), seconds("p95", "p95_s"), seconds("longest", "max_s")
+    )
+
+
 def group_progress(parsed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Per group: runs, last run and batch, last commit time and ledger hygiene."""
     stats = parsed.groupBy("group_id").agg(

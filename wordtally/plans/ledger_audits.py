@@ -94,6 +94,11 @@ def repeated_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.repeated_reads(ranges, tables.messages(spark, tables_dir))
 
 
+def consumption_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long messages waited until each group had committed them as read, per topic and day."""
+    return ledger.consumption_delay(_parsed(spark, tables_dir), tables.messages(spark, tables_dir))
+
+
 def group_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: runs, last batch, last commit and ledger hygiene."""
     return ledger.group_progress(_parsed(spark, tables_dir), tables.subscriptions(spark, tables_dir))
