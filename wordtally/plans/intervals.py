@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators.counts import count_words, spread
+from wordtally.operators.counts import count_words, explode_words, spread
 from wordtally.operators.subscriptions import group_topics
 from wordtally.plans import tables
 from wordtally.plans.groups import MULTI_GROUP
@@ -59,6 +59,32 @@ def topic_word_count(spark: SparkSession, tables_dir: str, group_id: str = MULTI
     return interval_word_counts(recs, "append_time", 60)
 
 
+def rolled_word_counts(df: DataFrame, time_col: str, text_col: str = "value") -> DataFrame:
+    """``interval_s, batch_time, word, cnt`` for each of ``INTERVALS``, with one shuffle for all of them.
+
+    Words are dealt by minute and word.  Every shorter interval lies within one minute, so all counts of a
+    minute's word are made where its occurrences already are: first per second, then summed up.  A task
+    counts occurrences as they stream in, so a frequent word costs it time but no memory.
+    """
+    longest = max(INTERVALS)
+    framed = df.select(
+        interval_start(time_col, longest).alias("longest"),
+        interval_start(time_col, 1).alias("second"),
+        F.col(text_col).alias("value"),
+    )
+    words = explode_words(spread(framed), keep=["longest", "second"]).repartition("longest", "word")
+    per_second = words.groupBy("longest", "second", "word").agg(F.count("*").alias("cnt"))
+    out = None
+    for s in INTERVALS:
+        rolled = per_second.withColumnRenamed("second", "batch_time") if s == 1 else (
+            per_second.groupBy("longest", interval_start("second", s).alias("batch_time"), "word")
+            .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        )
+        part = rolled.select(F.lit(s).alias("interval_s"), "batch_time", "word", "cnt")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def live_interval_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per interval for both recorded streams at 1, 5 and 60 seconds.
 
@@ -71,19 +97,11 @@ def live_interval_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = tables.messages(spark, tables_dir).select(
         F.col("append_time").alias("t"), F.make_valid_utf8(F.col("value").cast("string")).alias("value")
     )
-    out = None
-    for name, frame in (("socket", lines), ("messages", recs)):
-        per_second = interval_word_counts(frame, "t", 1)
-        for s in INTERVALS:
-            rolled = per_second if s == 1 else (
-                per_second.groupBy(interval_start("batch_time", s).alias("batch_time"), "word")
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-            )
-            part = rolled.select(
-                F.lit(name).alias("source"), F.lit(s).alias("interval_s"), "batch_time", "word", "cnt"
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+    socket, messages = (
+        rolled_word_counts(frame, "t").select(F.lit(name).alias("source"), "interval_s", "batch_time", "word", "cnt")
+        for name, frame in (("socket", lines), ("messages", recs))
+    )
+    return socket.unionByName(messages)
 
 
 def socket_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
